@@ -1,0 +1,18 @@
+from importlib import resources
+
+from aerocast.plans import serving
+from tests.oracle import assert_same, duck
+
+
+def sql(name):
+    return resources.files("aerocast.plans").joinpath(name).read_text()
+
+
+def test_forecast_baseline_matches_oracle(spark, sf001):
+    got = serving.forecast_baseline_job(spark, sf001)
+    assert_same(got, duck(sf001), sql("forecast_baseline.sql"))
+
+
+def test_forecast_baseline_on_odd_rows(spark, odd_dir):
+    got = serving.forecast_baseline_job(spark, odd_dir)
+    assert_same(got, duck(odd_dir), sql("forecast_baseline.sql"))
