@@ -36,7 +36,8 @@ def scratch_root(spark: SparkSession) -> str:
     Jobs that write intermediate tables or documents put them below this folder, which on a
     cluster is shared storage visible to every executor. It must be configured by the caller.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
     return root.rstrip("/")
@@ -51,5 +52,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder (reliable, survives lost executors)."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(scratch_root(df.sparkSession) + "/checkpoints")
+        sc.setCheckpointDir(scratch_root(df.sparkSession))
     return df.checkpoint(eager=True)
