@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a dimension only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) broadcast to every executor; above it the join shuffles both sides.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffled join.
+
+    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so an unexpectedly
+    large side is never shipped to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
