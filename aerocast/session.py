@@ -48,9 +48,12 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/aerocast/{label}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder (reliable, survives lost executors)."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(scratch_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared scratch folder and read it back.
+
+    The written table survives lost executors and gives later stages a short plan, which matters
+    for window-heavy feature tables that are read several times (split, scaler fit, model fits).
+    """
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -97,7 +97,7 @@ def weather_record(rows: DataFrame) -> DataFrame:
 def engineered_weather(rows: DataFrame) -> DataFrame:
     """The thirteen research weather fields of rows whose date parses strictly."""
     p = rows.filter(F.col("case_id").isNotNull()).withColumn("ts", parse_iso(F.col("date"), allow_space=False)).filter(F.col("ts").isNotNull())
-    return p.select("row_no", "ts", *[F.col(c).cast("double").alias(c) for c in RESEARCH_WEATHER])
+    return p.select("row_no", "case_id", "ts", *[F.col(c).cast("double").alias(c) for c in RESEARCH_WEATHER])
 
 
 def fill_weather_defaults(rows: DataFrame, defaults: dict[str, float] = WEATHER_DEFAULTS) -> DataFrame:
@@ -181,7 +181,7 @@ def project_weather_features_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def parse_engineered_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engineered_weather(_rows(spark, data_dir))
+    return engineered_weather(_rows(spark, data_dir)).drop("case_id")
 
 
 def fill_weather_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
