@@ -35,9 +35,9 @@ INTERACTIONS = ("temp_pm10hour_interaction", "wind_temp_interaction")
 TABLE_KEY = ("case_id", "station_code")
 TABLE_ORDER = ("ts", "row_no")
 # Rounds and steps for tree members: fewer rounds than the single-machine trainers, larger steps.
-GBT_ROUNDS = 20
-GBT_STEP = 0.1
-FOREST_TREES = 20
+GBT_ROUNDS = 10
+GBT_STEP = 0.3
+FOREST_TREES = 10
 
 
 def feature_table(rows: DataFrame, first_station_only: bool = True) -> DataFrame:
