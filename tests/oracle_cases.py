@@ -18,6 +18,20 @@ CHECKS = {
     "latest_feature_row": (case_series.latest_feature_row_job, "aerocast.plans"),
     "dedupe_readings": (case_series.dedupe_readings_job, "aerocast.plans"),
     "rolling_stats": (case_series.rolling_stats_job, "aerocast.plans"),
+    "read_station_registry": (registry.read_station_registry_job, "aerocast.sources"),
+    "registry_conflicts": (registry.registry_conflicts_job, "aerocast.sources"),
+    "station_lookup_inner": (registry.station_lookup_inner_job, "aerocast.sources"),
+    "readings_upsert_merge": (readings.readings_upsert_merge_job, "aerocast.sources"),
+    "late_readings_report": (readings.late_readings_report_job, "aerocast.sources"),
+    "station_daily_coverage": (readings.station_daily_coverage_job, "aerocast.sources"),
+    "hourly_network_profile": (readings.hourly_network_profile_job, "aerocast.sources"),
+    "readings_quarantine": (readings.readings_quarantine_job, "aerocast.sources"),
+    "read_case_configs": (configs.read_case_configs_job, "aerocast.sources"),
+    "unpivot_stations": (workbooks.unpivot_stations_job, "aerocast.sources"),
+    "prune_sparse_columns": (workbooks.prune_sparse_columns_job, "aerocast.sources"),
+    "filter_daily_coverage": (workbooks.filter_daily_coverage_job, "aerocast.sources"),
+    "project_raw_weather": (weather.project_raw_weather_job, "aerocast.sources"),
+    "weather_quality_report": (weather.weather_quality_report_job, "aerocast.sources"),
 }
 
 
