@@ -1,0 +1,128 @@
+"""Read spreadsheet workbooks (.xlsx) of hourly readings in parallel.
+
+A workbook is a zip archive of XML parts, so it cannot be split; each file is read whole by one
+task (``binaryFile`` source) and its first sheet is parsed with the standard library inside
+``mapInPandas``. Tasks emit long cells (file, row, header, text), and all typing and reshaping
+happens afterwards in Spark, so the per-file Python work stays a small parser.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CELL_SCHEMA = "source_file string, row_no long, header string, value string"
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Excel serial dates count days from 1899-12-30.
+EXCEL_EPOCH = "1899-12-30 00:00:00"
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+
+
+def _first_sheet(z: zipfile.ZipFile) -> str:
+    try:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        sheet = wb.find("m:sheets/m:sheet", _NS)
+        rid = sheet.get(_REL_NS)
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        for r in rels:
+            if r.get("Id") == rid:
+                target = r.get("Target").lstrip("/")
+                return target if target.startswith("xl/") else f"xl/{target}"
+    except (KeyError, AttributeError):
+        pass
+    return "xl/worksheets/sheet1.xml"
+
+
+def workbook_cells(name: str, content: bytes) -> list[tuple[str, int, str, str]]:
+    """Cells of the first sheet as (file, data row number from 0, header, text)."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+    sheet = ET.fromstring(z.read(_first_sheet(z)))
+    rows = []
+    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        cells = {}
+        for c in row.findall("m:c", _NS):
+            kind = c.get("t")
+            v = c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                text = shared[int(v.text)]
+            elif kind == "inlineStr":
+                text = _text(c)
+            else:
+                text = v.text if v is not None else None
+            cells[_column_index(c.get("r"))] = text
+        rows.append(cells)
+    if not rows:
+        return []
+    header = rows[0]
+    out = []
+    for i, cells in enumerate(rows[1:]):
+        for col, h in header.items():
+            out.append((name, i, h, cells.get(col)))
+    return out
+
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        recs = []
+        for path, content in zip(b["path"], b["content"]):
+            stem = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
+            recs.extend(workbook_cells(stem, bytes(content)))
+        yield pd.DataFrame(recs, columns=["source_file", "row_no", "header", "value"])
+
+
+def read_cells(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Long cells of every workbook matching ``path_glob``, one task per file."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob).select("path", "content")
+    return files.mapInPandas(_parse, CELL_SCHEMA)
+
+
+def excel_time(text):
+    """Cell text to TIMESTAMP_NTZ: Excel serial days (rounded to the second) or ISO text."""
+    serial = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast("double"))
+    secs = F.round(serial * 86400).cast("long")
+    from_serial = F.timestamp_add("SECOND", secs, F.lit(EXCEL_EPOCH).cast("timestamp_ntz"))
+    return F.coalesce(from_serial, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+
+
+def wide_readings(cells: DataFrame, time_headers: tuple[str, ...] = ("DateTime", "DATE")) -> DataFrame:
+    """Wide-layout workbooks as long readings: time from ``DateTime`` else ``DATE``, one row per
+    station column and sheet row (value NULL when the cell is empty)."""
+    rows = cells.groupBy("source_file", "row_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("m")
+    )
+    t = rows.select("source_file", "row_no", F.coalesce(*[excel_time(F.col("m")[h]) for h in time_headers]).alias("ts"), "m")
+    u = t.select("source_file", "row_no", "ts", F.explode("m").alias("station_header", "value")).filter(
+        ~F.col("station_header").isin(*time_headers, "row_no")
+    )
+    return u.select("source_file", "row_no", "ts", "station_header", F.col("value").try_cast("double").alias("pm10"))
+
+
+def long_readings(cells: DataFrame) -> DataFrame:
+    """Long-layout workbooks (timestamp, station_code, pm10) as typed rows."""
+    rows = cells.groupBy("source_file", "row_no").agg(F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("m"))
+    return rows.select(
+        "source_file", "row_no", excel_time(F.col("m")["timestamp"]).alias("timestamp"),
+        F.col("m")["station_code"].alias("station_code"), F.col("m")["pm10"].try_cast("double").alias("pm10"),
+    )
