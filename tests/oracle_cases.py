@@ -32,6 +32,14 @@ CHECKS = {
     "filter_daily_coverage": (workbooks.filter_daily_coverage_job, "aerocast.sources"),
     "project_raw_weather": (weather.project_raw_weather_job, "aerocast.sources"),
     "weather_quality_report": (weather.weather_quality_report_job, "aerocast.sources"),
+    "drop_invalid_readings": (feature_export.drop_invalid_readings_job, "aerocast.sources"),
+    "derive_target": (feature_export.derive_target_job, "aerocast.sources"),
+    "limit_cases": (feature_export.limit_cases_job, "aerocast.sources"),
+    "project_weather_features": (feature_export.project_weather_features_job, "aerocast.sources"),
+    "parse_engineered_weather": (feature_export.parse_engineered_weather_job, "aerocast.sources"),
+    "fill_weather_defaults": (feature_export.fill_weather_defaults_job, "aerocast.sources"),
+    "drop_incomplete_rows": (feature_export.drop_incomplete_rows_job, "aerocast.sources"),
+    "build_feature_cases": (feature_export.build_feature_cases_job, "aerocast.sources"),
 }
 
 
