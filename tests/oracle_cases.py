@@ -40,6 +40,15 @@ CHECKS = {
     "fill_weather_defaults": (feature_export.fill_weather_defaults_job, "aerocast.sources"),
     "drop_incomplete_rows": (feature_export.drop_incomplete_rows_job, "aerocast.sources"),
     "build_feature_cases": (feature_export.build_feature_cases_job, "aerocast.sources"),
+    "split_temporal": (splits.split_temporal_job, "aerocast.plans"),
+    "split_positional": (splits.split_positional_job, "aerocast.plans"),
+    "ingest_case_documents": (case_series.ingest_case_documents_job, "aerocast.plans"),
+    "calendar_features": (case_series.calendar_features_job, "aerocast.plans"),
+    "fill_gaps": (case_series.fill_gaps_job, "aerocast.plans"),
+    "recent_stats": (case_series.recent_stats_job, "aerocast.plans"),
+    "holdout_sample": (case_series.holdout_sample_job, "aerocast.plans"),
+    "cross_station_mean": (case_series.cross_station_mean_job, "aerocast.plans"),
+    "asof_nearest_weather": (case_series.asof_nearest_weather_job, "aerocast.plans"),
 }
 
 
