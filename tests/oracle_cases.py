@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-from aerocast.plans import case_series, serving
+from aerocast.plans import case_builders, case_series, serving
 from aerocast.sources import feature_export, readings, registry, weather, workbooks
 from aerocast.sources import configs
 from aerocast.plans import splits
@@ -49,6 +49,12 @@ CHECKS = {
     "holdout_sample": (case_series.holdout_sample_job, "aerocast.plans"),
     "cross_station_mean": (case_series.cross_station_mean_job, "aerocast.plans"),
     "asof_nearest_weather": (case_series.asof_nearest_weather_job, "aerocast.plans"),
+    "case_range_join": (case_builders.case_range_join_job, "aerocast.plans"),
+    "target_station_join": (case_builders.target_station_join_job, "aerocast.plans"),
+    "build_configured_cases": (case_builders.build_configured_cases_job, "aerocast.plans"),
+    "days_with_weather": (case_builders.days_with_weather_job, "aerocast.plans"),
+    "build_daily_cases": (case_builders.build_daily_cases_job, "aerocast.plans"),
+    "station_lookup_default": (registry.station_lookup_default_job, "aerocast.sources"),
 }
 
 
