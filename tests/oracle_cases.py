@@ -55,6 +55,11 @@ CHECKS = {
     "days_with_weather": (case_builders.days_with_weather_job, "aerocast.plans"),
     "build_daily_cases": (case_builders.build_daily_cases_job, "aerocast.plans"),
     "station_lookup_default": (registry.station_lookup_default_job, "aerocast.sources"),
+    "parse_raw_weather": (case_series.parse_raw_weather_job, "aerocast.plans"),
+    "case_weather_summary": (case_series.case_weather_summary_job, "aerocast.plans"),
+    "case_inventory": (case_series.case_inventory_job, "aerocast.plans"),
+    "run_summary": (serving.run_summary_job, "aerocast.plans"),
+    "union_years": (readings.union_years_job, "aerocast.sources"),
 }
 
 
