@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-from aerocast.plans import case_builders, case_series, serving
+from aerocast.plans import case_builders, case_series, research, serving
 from aerocast.sources import feature_export, readings, registry, weather, workbooks
 from aerocast.sources import configs
 from aerocast.plans import splits
@@ -60,6 +60,11 @@ CHECKS = {
     "case_inventory": (case_series.case_inventory_job, "aerocast.plans"),
     "run_summary": (serving.run_summary_job, "aerocast.plans"),
     "union_years": (readings.union_years_job, "aerocast.sources"),
+    "training_table": (research.training_table_job, "aerocast.plans"),
+    "ensemble_blend": (research.ensemble_blend_job, "aerocast.plans"),
+    "member_predictions": (research.member_predictions_job, "aerocast.plans"),
+    "regression_metrics": (research.regression_metrics_job, "aerocast.plans"),
+    "prediction_summary": (research.prediction_summary_job, "aerocast.plans"),
 }
 
 
