@@ -65,6 +65,7 @@ CHECKS = {
     "member_predictions": (research.member_predictions_job, "aerocast.plans"),
     "regression_metrics": (research.regression_metrics_job, "aerocast.plans"),
     "prediction_summary": (research.prediction_summary_job, "aerocast.plans"),
+    "decode_weather": (weather.decode_weather_job, "aerocast.sources"),
 }
 
 
