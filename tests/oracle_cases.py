@@ -66,6 +66,7 @@ CHECKS = {
     "regression_metrics": (research.regression_metrics_job, "aerocast.plans"),
     "prediction_summary": (research.prediction_summary_job, "aerocast.plans"),
     "decode_weather": (weather.decode_weather_job, "aerocast.sources"),
+    "snapshot_features": (case_series.snapshot_features_job, "aerocast.plans"),
 }
 
 
