@@ -67,8 +67,20 @@ CHECKS = {
     "prediction_summary": (research.prediction_summary_job, "aerocast.plans"),
     "decode_weather": (weather.decode_weather_job, "aerocast.sources"),
     "snapshot_features": (case_series.snapshot_features_job, "aerocast.plans"),
+    "member_metrics": (research.member_metrics_job, "aerocast.plans"),
+    "grade_r2": (research.grade_r2_job, "aerocast.plans"),
+    "standard_scale": (lambda spark, d: research.standard_scale_job(spark, d).join(SCALE_FEATURES(spark), "feature"), "aerocast.plans"),
+    "robust_scale": (lambda spark, d: research.robust_scale_job(spark, d).join(SCALE_FEATURES(spark), "feature"), "aerocast.plans"),
 }
 
+LISTED = ("pm10_hour", "pm10_lag_1", "pm10_rolling_mean_24", "temp_c", "wind_speed_ms", "wind_dir_deg", "rel_hum",
+          "pressure_hpa", "temp_pm10hour_interaction", "wind_temp_interaction")
+
+
+def SCALE_FEATURES(spark):
+    # The SQL formulation states the scaler for the contract's listed columns only.
+    return spark.createDataFrame([(f,) for f in LISTED], "feature string")
+
 
 def sql(name: str) -> str:
     return resources.files(CHECKS[name][1]).joinpath(f"{name}.sql").read_text()
