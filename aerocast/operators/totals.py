@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the single row of ``totals`` on every row of ``df``.
 
-    The totals are one row by construction (a global aggregate), so they are broadcast and joined
-    on a constant key: a hash join against one row, with no shuffle of ``df`` and no Cartesian plan.
+    The totals are one row by construction (a global aggregate over partial results), so they are
+    computed first and added as typed literals: no join, no Cartesian product, no single-partition
+    window over ``df``.
     """
-    k = "_totals_key"
-    return (
-        df.withColumn(k, F.lit(1))
-        .join(F.broadcast(totals.withColumn(k, F.lit(1))), k)
-        .drop(k)
+    row = totals.first()
+    return df.select(
+        "*",
+        *[F.lit(None if row is None else row[f.name]).cast(f.dataType).alias(f.name) for f in totals.schema.fields],
     )
