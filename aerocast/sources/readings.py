@@ -1,6 +1,6 @@
 """Long-layout readings: quarantine, curated upsert merge and feed monitoring.
 
-``pm10_readings`` is the largest and fastest-growing table, and one reference station holds
+``pm10_readings`` is the largest and fastest-growing table, and one station (a co-located check sensor) holds
 about a tenth of its rows (at scale assume a third). Every job here is therefore an aggregation
 with map-side partial results (``groupBy`` on keys that include the timestamp, or sketches), or
 a window on small pre-aggregated tables, so the hot station never lands in a single task.

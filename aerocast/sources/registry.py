@@ -14,7 +14,7 @@ from aerocast.operators.joins import dimension
 from aerocast.operators.nearest import degree_distance
 from aerocast.tables import read_table
 
-# Where stations missing from the registry are placed (the city network's reference point).
+# Where stations missing from the registry are placed (the city network's default point).
 DEFAULT_LATITUDE = 50.057678
 DEFAULT_LONGITUDE = 19.926189
 HEADER_PREFIX = "PM10_"

@@ -78,7 +78,7 @@ LISTED = ("pm10_hour", "pm10_lag_1", "pm10_rolling_mean_24", "temp_c", "wind_spe
 
 
 def SCALE_FEATURES(spark):
-    # The SQL formulation states the scaler for the contract's listed columns only.
+    # The SQL formulation states the scaler for ten listed columns only.
     return spark.createDataFrame([(f,) for f in LISTED], "feature string")
 
 
