@@ -67,6 +67,8 @@ CHECKS = {
     "prediction_summary": (research.prediction_summary_job, "aerocast.plans"),
     "decode_weather": (weather.decode_weather_job, "aerocast.sources"),
     "snapshot_features": (case_series.snapshot_features_job, "aerocast.plans"),
+    "causal_row_features": (case_series.causal_row_features_job, "aerocast.plans"),
+    "sequence_windows": (case_series.sequence_windows_job, "aerocast.plans"),
     "member_metrics": (research.member_metrics_job, "aerocast.plans"),
     "grade_r2": (research.grade_r2_job, "aerocast.plans"),
     "standard_scale": (lambda spark, d: research.standard_scale_job(spark, d).join(SCALE_FEATURES(spark), "feature"), "aerocast.plans"),
