@@ -131,13 +131,19 @@ def prepared(rows: DataFrame, scaler: str = "robust", random: bool = False) -> t
 
 # ---- members --------------------------------------------------------------------------------
 
+# Tree-building memory per pass and node-id caching: fewer passes over the data for deep trees.
+TREE_MEMORY_MB = 1024
+
+
 def gbt_absolute() -> GBTRegressor:
-    return GBTRegressor(lossType="absolute", maxDepth=8, maxIter=GBT_ROUNDS, stepSize=GBT_STEP, seed=SEED)
+    return GBTRegressor(lossType="absolute", maxDepth=8, maxIter=GBT_ROUNDS, stepSize=GBT_STEP, seed=SEED,
+                        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def gbt_subsampled(validation_col: str | None = None) -> GBTRegressor:
     g = GBTRegressor(lossType="squared", maxDepth=8, maxIter=GBT_ROUNDS, stepSize=GBT_STEP, subsamplingRate=0.8,
-                     featureSubsetStrategy="0.9", minInstancesPerNode=10, seed=SEED)
+                     featureSubsetStrategy="0.9", minInstancesPerNode=10, seed=SEED,
+                     maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if validation_col:
         g.setValidationIndicatorCol(validation_col)
     return g
@@ -145,7 +151,7 @@ def gbt_subsampled(validation_col: str | None = None) -> GBTRegressor:
 
 def random_forest() -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=15, minInstancesPerNode=1,
-                                 featureSubsetStrategy="all", seed=SEED)
+                                 featureSubsetStrategy="all", seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def standard_members() -> list[Member]:
