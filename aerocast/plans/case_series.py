@@ -175,28 +175,102 @@ def case_weather_summary(cases: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_stats(cases: DataFrame) -> DataFrame:
-    """Per series: recent statistics, or the degraded set when any history time is unparsable."""
-    st = cd.stations(cases).select("case_id", F.col("station_pos").cast("int").alias("station_pos"), "entries", "history")
-    bad = F.exists(F.col("history"), lambda h: parse_iso(h.timestamp).isNull())
-    tail = F.slice(F.col("history"), F.greatest(F.size("history") - 23, F.lit(1)), F.lit(24))
-    vals = F.filter(F.transform(tail, lambda h: h.pm10), lambda v: v.isNotNull())
-    tail_mean = F.try_divide(F.aggregate(vals, F.lit(0.0), lambda a, v: a + v), F.size(vals))
-    flags = st.select("case_id", "station_pos", "entries", bad.alias("degraded"), tail_mean.alias("tail_mean"))
-    stats = S.recent_stats(S.dedupe_by_time(series(cases)))
-    return flags.join(stats, ["case_id", "station_pos"], "left")
+def _stats_of(values, prefix: str) -> list:
+    """count, sum, mean, max, min of a non-null double array column (as named columns)."""
+    n = F.size(values)
+    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+    return [n.alias(f"{prefix}_n"), F.when(n > 0, total / n).alias(f"{prefix}_mean"),
+            F.array_max(values).alias(f"{prefix}_max"), F.array_min(values).alias(f"{prefix}_min")]
+
+
+def snapshot_rows(cases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per case station: raw entries, degraded flag and recent statistics, computed inside the row.
+
+    The history is parsed, sorted by (time, position) and reduced to one entry per time with
+    higher-order functions, so the statistics need no exchange after the case-copy reduction.
+    """
+    c = list(carry)
+    st = cases.select(
+        "case_id", *c,
+        F.posexplode("stations").alias("station_pos", "s"),
+    ).select(
+        "case_id", *c, F.col("station_pos").cast("int").alias("station_pos"),
+        F.coalesce(F.size("s.history"), F.lit(0)).alias("entries"),
+        F.array_sort(F.transform("s.history", lambda h, i: F.struct(parse_iso(h.timestamp).alias("ts"), i.alias("pos"), h.pm10.alias("pm10")))).alias("srt"),
+        F.slice(F.col("s.history"), F.greatest(F.size("s.history") - 23, F.lit(1)), F.lit(24)).alias("tail"),
+    )
+    # array_sort puts NULL times last; a NULL time anywhere marks the series as degraded.
+    t = st.select(
+        "case_id", *c, "station_pos", "entries", "tail",
+        F.exists("srt", lambda e: e.ts.isNull()).alias("degraded"),
+        F.filter("srt", lambda e: e.ts.isNotNull()).alias("timed"),
+    )
+    t = t.select(
+        "*",
+        F.filter("timed", lambda e, i: (i == 0) | (e.ts != F.get(F.col("timed"), i - 1).ts)).alias("d"),
+    )
+    t = t.select(
+        "case_id", *c, "station_pos", "entries", "degraded", "tail", F.size("d").alias("data_points"),
+        F.slice("d", F.greatest(F.size("d") - 23, F.lit(1)), F.lit(24)).alias("last24"),
+        F.slice("d", F.greatest(F.size("d") - 167, F.lit(1)), F.lit(168)).alias("last168"),
+    )
+    vals24 = F.filter(F.transform("last24", lambda e: e.pm10), lambda v: v.isNotNull())
+    pairs = F.filter(F.transform("last24", lambda e, i: F.struct(i.cast("double").alias("x"), e.pm10.alias("y"))), lambda p: p.y.isNotNull())
+    vals168 = F.filter(F.transform("last168", lambda e: e.pm10), lambda v: v.isNotNull())
+    tail_vals = F.filter(F.transform("tail", lambda h: h.pm10), lambda v: v.isNotNull())
+    t = t.select(
+        "case_id", *c, "station_pos", "entries", "degraded", "data_points", vals24.alias("v24"), pairs.alias("xy"),
+        *_stats_of(vals24, "r"), *_stats_of(vals168, "w"), *_stats_of(tail_vals, "tl"),
+    )
+    sq = F.aggregate("v24", F.lit(0.0), lambda a, v: a + (v - F.col("r_mean")) * (v - F.col("r_mean")))
+    sx = F.aggregate("xy", F.lit(0.0), lambda a, p: a + p.x)
+    sy = F.aggregate("xy", F.lit(0.0), lambda a, p: a + p.y)
+    sxy = F.aggregate("xy", F.lit(0.0), lambda a, p: a + p.x * p.y)
+    sxx = F.aggregate("xy", F.lit(0.0), lambda a, p: a + p.x * p.x)
+    k = F.size("xy").cast("double")
+    slope = F.try_divide(k * sxy - sx * sy, k * sxx - sx * sx)
+    return t.select(
+        "case_id", *c, "station_pos", "entries", "degraded", F.col("tl_mean").alias("tail_mean"),
+        F.col("r_mean").alias("mean_24h"), F.col("r_max").alias("max_24h"), F.col("r_min").alias("min_24h"),
+        F.when(F.col("r_n") == 1, F.lit(0.0)).when(F.col("r_n") > 1, F.sqrt(sq / (F.col("r_n") - 1))).alias("std_24h"),
+        F.col("w_mean").alias("mean_7d"), F.col("data_points").cast("long").alias("data_points"),
+        F.when(F.col("r_n") >= 2, F.coalesce(slope, F.lit(0.0))).otherwise(F.lit(0.0)).alias("trend"),
+    )
+
+
+def weather_summary_in_row():
+    """The case row's weather entries parsed with the serving parser, for in-row summaries."""
+    return F.transform("weather", lambda w: F.struct(*serving_weather(w.tmp, w.wnd)))
 
 
 def snapshot_features(cases: DataFrame, steps: int = 24) -> DataFrame:
-    """Serving snapshot per eligible station and forecast hour (see the module docstring)."""
-    valid = cd.validate_targets(cases).filter(F.col("error").isNull()).select("case_id", "start_ts")
-    snap = snapshot_stats(cases).filter(F.col("entries") >= cd.MIN_FORECAST_ENTRIES)
-    wx = case_weather_summary(cases)
-    t = (
-        snap.join(valid, "case_id")
-        .join(wx.drop("records"), "case_id", "left")
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
-        .withColumn("t", F.timestamp_add("HOUR", F.col("step"), F.col("start_ts")))
+    """Serving snapshot per eligible station and forecast hour, in one pass over the case rows."""
+    start = parse_iso(F.col("target.prediction_start_time"), allow_space=False)
+    base = cases.filter(cd.target_error().isNull()).select(
+        "case_id", "stations", start.alias("start_ts"), weather_summary_in_row().alias("wx"),
+    )
+    n = F.size("wx")
+    enough = n > MIN_WEATHER_RECORDS_FOR_MEANS
+
+    def wmean(field: str):
+        return F.when(enough, F.aggregate(F.transform("wx", lambda w: w[field]), F.lit(0.0), lambda a, v: a + v) / n).otherwise(F.lit(0.0))
+
+    codes = F.transform("wx", lambda w: w.wind_var_code)
+    counted = F.transform(F.array_distinct(F.filter(codes, lambda c: c.isNotNull())),
+                          lambda c: F.struct((-F.size(F.filter(codes, lambda x: x == c))).alias("neg"), c.alias("code")))
+    mode = F.try_element_at(F.array_sort(counted), F.lit(1)).getField("code")
+    has_wx = F.col("wx").isNotNull() & (n > 0)
+    cw = base.select(
+        "case_id", "stations", "start_ts",
+        F.when(has_wx, wmean("temp_c")).alias("temp_c_mean"),
+        F.when(has_wx, wmean("wind_speed_ms")).alias("wind_speed_mean"),
+        F.when(has_wx, wmean("wind_dir_deg")).alias("wind_dir_mean"),
+        F.when(has_wx, mode).alias("wind_var_mode"),
+    )
+    carry = ("start_ts", *WEATHER_SUMMARY)
+    snap = snapshot_rows(cw, carry).filter(F.col("entries") >= cd.MIN_FORECAST_ENTRIES)
+    t = snap.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")).withColumn(
+        "t", F.timestamp_add("HOUR", F.col("step"), F.col("start_ts"))
     )
     deg = F.col("degraded")
 
