@@ -43,6 +43,19 @@ def asof_nearest(left: DataFrame, right: DataFrame, by: Sequence[str], left_time
         rec.alias("_rec"),
     )
     u = lside.unionByName(rside, allowMissingColumns=True)
+    return nearest_in_stream(u, by, right_time, tolerance_seconds, match_name).select(
+        *[F.col(c) for c in left.columns], match_name
+    )
+
+
+def nearest_in_stream(u: DataFrame, by: Sequence[str], right_time: str, tolerance_seconds: int,
+                      match_name: str = "match") -> DataFrame:
+    """The as-of choice over an already combined stream.
+
+    ``u`` holds left rows (``_kind`` 1, ``_rec`` NULL) and right rows (``_kind`` 0, ``_rec`` the
+    record struct with ``right_time``) with a common time ``_t`` and tiebreak ``_tb``. Returns the
+    left rows with ``match_name``.
+    """
     # Records sort before left rows at equal times; among records at one time the lowest
     # tiebreak is the last one seen, so a running last() keeps it.
     running = Window.unboundedPreceding, Window.currentRow
@@ -59,4 +72,4 @@ def asof_nearest(left: DataFrame, right: DataFrame, by: Sequence[str], left_time
         .when(ok_prev, F.col("_prev"))
         .when(ok_next, F.col("_next"))
     )
-    return t.select(*[F.col(c) for c in left.columns], pick.alias(match_name))
+    return t.withColumn(match_name, pick).drop("_prev", "_next")

@@ -15,7 +15,7 @@ from aerocast.functions.calendar import calendar_columns
 from aerocast.functions.timetext import parse_iso
 from aerocast.functions.weather_codes import serving_weather
 from aerocast.operators import series as S
-from aerocast.operators.asof import asof_nearest
+from aerocast.operators.asof import nearest_in_stream
 from aerocast.sources import case_documents as cd
 from aerocast.tables import read_table
 
@@ -123,16 +123,37 @@ def holdout_sample(cases: DataFrame) -> DataFrame:
 
 
 def asof_nearest_weather(cases: DataFrame) -> DataFrame:
-    rows = series(cases).select("case_id", "station_pos", "reading_pos", "ts")
-    wx = cd.weather(cases).filter(F.col("date_ts").isNotNull()).select(
-        "case_id", F.col("weather_pos").cast("int").alias("weather_pos"), "date_ts"
+    """Nearest weather record (two hours either way) per reading of each case.
+
+    Readings and weather entries of a case are combined into one event array inside the case row
+    and exploded once, so the as-of windows run on data already partitioned by ``case_id``: one
+    scan and one shuffle (the copy reduction) for the whole job.
+    """
+    rec_type = "struct<date_ts:timestamp_ntz,weather_pos:int>"
+    readings_ev = F.flatten(F.transform(
+        F.col("stations"),
+        lambda s, sp: F.transform(s.history, lambda h, rp: F.struct(
+            F.lit(1).alias("_kind"), sp.alias("station_pos"), rp.alias("reading_pos"),
+            parse_iso(h.timestamp).alias("_t"), F.lit(None).cast("long").alias("_tb"),
+            F.lit(None).cast(rec_type).alias("_rec"),
+        )),
+    ))
+    weather_ev = F.transform(
+        F.coalesce(F.col("weather"), F.array().cast("array<struct<date:string,tmp:string,wnd:string,slp:string,vis:string,dew:string>>")),
+        lambda w, wp: F.struct(
+            F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("station_pos"), F.lit(None).cast("int").alias("reading_pos"),
+            parse_iso(w.date).alias("_t"), wp.cast("long").alias("_tb"),
+            F.struct(parse_iso(w.date).alias("date_ts"), wp.alias("weather_pos")).alias("_rec"),
+        ),
     )
-    m = asof_nearest(rows, wx, ["case_id"], "ts", "date_ts", "weather_pos", [], WEATHER_TOLERANCE_SECONDS)
+    events = cases.select("case_id", F.explode(F.concat(readings_ev, weather_ev)).alias("e")).select("case_id", "e.*")
+    events = events.filter(F.col("_t").isNotNull())
+    m = nearest_in_stream(events, ["case_id"], "date_ts", WEATHER_TOLERANCE_SECONDS)
     return m.select(
-        "case_id", "station_pos", "reading_pos",
+        "case_id", F.col("station_pos").cast("int").alias("station_pos"), F.col("reading_pos").cast("int").alias("reading_pos"),
         F.col("match.weather_pos").cast("int").alias("weather_pos"),
         F.col("match.date_ts").alias("weather_date"),
-        F.timestamp_diff("MINUTE", F.col("ts"), F.col("match.date_ts")).alias("gap_minutes"),
+        F.timestamp_diff("MINUTE", F.col("_t"), F.col("match.date_ts")).alias("gap_minutes"),
     )
 
 
