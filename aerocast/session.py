@@ -31,15 +31,15 @@ def build_session(master: str | None = None, app_name: str = "aerocast", shuffle
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and documents.
 
-    Jobs that write intermediate tables or documents put them below this folder, which on a
-    cluster is shared storage visible to every executor. It must be configured by the caller.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set; otherwise a folder
+    below the session's warehouse, which a cluster keeps on shared storage as well.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_aerocast_scratch"
     return root.rstrip("/")
 
 
