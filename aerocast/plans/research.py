@@ -12,18 +12,18 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.timetext import parse_iso
 from aerocast.operators import series as S
-from aerocast.session import cut_lineage
-from aerocast.operators.asof import asof_nearest
+from aerocast.operators.asof import nearest_in_stream
 from aerocast.operators.ensemble import Ensemble, Member
 from aerocast.operators.metrics import grade, metric_columns
 from aerocast.operators.ranking import global_rank, split_by_rank
 from aerocast.operators.totals import attach_totals
 from aerocast.operators.scaling import apply_scaling, collect_stats, robust_stats, standard_stats
+from aerocast.session import cut_lineage
 from aerocast.sources import feature_export as fe
 from aerocast.tables import read_table
 
@@ -41,23 +41,50 @@ FOREST_TREES = 10
 
 
 def feature_table(rows: DataFrame, first_station_only: bool = True) -> DataFrame:
-    """Row features + nearest engineered weather + interactions per valid reading, filled per series."""
-    v = fe.valid_readings(rows).select("row_no", "case_id", "station_code", "ts", "pm10")
+    """Row features + nearest engineered weather + interactions per valid reading, filled per series.
+
+    The export is partitioned by ``case_id`` once; every later step (first row of each station,
+    first valid station, the as-of stream of readings and weather records, series windows) is a
+    window whose partitioning that single exchange already satisfies.
+    """
+    cols = ["row_no", "case_id", "station_code", "longitude", "latitude", "pm10", "date", *fe.RESEARCH_WEATHER]
+    r = rows.filter(F.col("case_id").isNotNull()).select(*cols).withColumn(
+        "ts", parse_iso(F.col("date"), allow_space=False)
+    ).repartition("case_id")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    station = Window.partitionBy("case_id", "station_code").orderBy("row_no").rowsBetween(*whole)
+    r = r.withColumn("_lon0", F.first("longitude").over(station)).withColumn("_lat0", F.first("latitude").over(station))
+    valid = F.col("ts").isNotNull() & F.col("pm10").isNotNull() & F.col("_lon0").isNotNull() & F.col("_lat0").isNotNull()
+    r = r.withColumn("_valid", valid)
     if first_station_only:
-        first = v.groupBy("case_id").agg(F.min("station_code").alias("station_code"))
-        v = v.join(first, ["case_id", "station_code"])
-    feats = S.row_features(v, key=TABLE_KEY, order=TABLE_ORDER, fill=False)
-    wx = fe.engineered_weather(rows).select(
-        "case_id", F.col("ts").alias("wx_ts"), F.col("row_no").alias("wx_row_no"), *fe.RESEARCH_WEATHER
-    )
-    m = asof_nearest(feats, wx, ["case_id"], "ts", "wx_ts", "wx_row_no", fe.RESEARCH_WEATHER, WEATHER_TOLERANCE_SECONDS, "wx")
-    m = m.select("*", *[F.col(f"wx.{c}").alias(c) for c in fe.RESEARCH_WEATHER]).drop("wx")
-    m = m.withColumn("temp_pm10hour_interaction", F.col("temp_c") * F.col("pm10_hour")).withColumn(
+        first = F.min(F.when(F.col("_valid"), F.col("station_code"))).over(Window.partitionBy("case_id"))
+        r = r.withColumn("_chosen", F.col("_valid") & (F.col("station_code") == first))
+    else:
+        r = r.withColumn("_chosen", F.col("_valid"))
+    rec = F.struct(F.col("ts").alias("wx_ts"), F.col("row_no").alias("wx_row_no"), *[F.col(c).cast("double").alias(c) for c in fe.RESEARCH_WEATHER])
+    reading_ev = F.when(F.col("_chosen"), F.struct(
+        F.lit(1).alias("_kind"), F.col("ts").alias("_t"), F.lit(None).cast("long").alias("_tb"), F.lit(None).cast(rec_type(r, rec)).alias("_rec")))
+    weather_ev = F.when(F.col("ts").isNotNull(), F.struct(
+        F.lit(0).alias("_kind"), F.col("ts").alias("_t"), F.col("row_no").cast("long").alias("_tb"), rec.alias("_rec")))
+    ev = r.select(
+        "case_id", "station_code", "row_no", "ts", "pm10", F.col("_lon0").alias("longitude"), F.col("_lat0").alias("latitude"),
+        F.explode(F.filter(F.array(reading_ev, weather_ev), lambda e: e.isNotNull())).alias("e"),
+    ).select("*", "e.*").drop("e")
+    m = nearest_in_stream(ev, ["case_id"], "wx_ts", WEATHER_TOLERANCE_SECONDS, "wx")
+    readings = m.select("case_id", "station_code", "row_no", "ts", "pm10", "longitude", "latitude",
+                        *[F.col(f"wx.{c}").alias(c) for c in fe.RESEARCH_WEATHER])
+    feats = S.row_features(readings, key=TABLE_KEY, order=TABLE_ORDER, fill=False)
+    feats = feats.withColumn("temp_pm10hour_interaction", F.col("temp_c") * F.col("pm10_hour")).withColumn(
         "wind_temp_interaction", F.col("wind_speed_ms") * F.col("temp_c")
     )
     fill = ["pm10", *S.row_feature_columns(), *fe.RESEARCH_WEATHER, *INTERACTIONS]
     # Every column is filled (else 0.0), so no row is left with a NULL to drop.
-    return S.fill_gaps(m, fill, TABLE_KEY, TABLE_ORDER)
+    return S.fill_gaps(feats, fill, TABLE_KEY, TABLE_ORDER)
+
+
+def rec_type(df: DataFrame, rec) -> str:
+    """The SQL type of a struct expression over ``df``."""
+    return df.select(rec.alias("r")).schema["r"].dataType.simpleString()
 
 
 def training_table(rows: DataFrame) -> DataFrame:
