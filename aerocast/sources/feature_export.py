@@ -8,7 +8,7 @@ combine partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.timetext import SECONDS_FORMAT, format_ts, parse_iso
@@ -51,12 +51,19 @@ def station_origins(rows: DataFrame) -> DataFrame:
 
 
 def valid_readings(rows: DataFrame) -> DataFrame:
-    """Valid rows of stations whose first row has coordinates, carrying those coordinates."""
+    """Valid rows of stations whose first row has coordinates, carrying those coordinates.
+
+    The first row of each (case, station) is found with a window over that key, so the export is
+    scanned once and shuffled once.
+    """
     p = parsed(rows)
-    origins = station_origins(p).filter("located")
-    return p.filter("valid").join(origins, ["case_id", "station_code"]).select(
+    first = Window.partitionBy("case_id", "station_code").orderBy("row_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    t = p.withColumn("_lon0", F.first("longitude").over(first)).withColumn("_lat0", F.first("latitude").over(first))
+    kept = t.filter(F.col("valid") & F.col("_lon0").isNotNull() & F.col("_lat0").isNotNull())
+    return kept.select(
         "row_no", "case_id", "station_code", "ts", "pm10",
-        F.col("st_longitude").alias("longitude"), F.col("st_latitude").alias("latitude"),
+        F.col("_lon0").alias("longitude"), F.col("_lat0").alias("latitude"),
         *[c for c in rows.columns if c in ENGINEERED_FIELDS],
     )
 
