@@ -69,17 +69,24 @@ def valid_readings(rows: DataFrame) -> DataFrame:
 
 
 def derive_targets(rows: DataFrame) -> DataFrame:
-    """Per case: latest parsable date of any row + 24 h, at the valid station with the smallest code."""
-    p = parsed(rows)
-    latest = p.groupBy("case_id").agg(F.max("ts").alias("_latest"))
-    v = valid_readings(rows)
-    loc = v.groupBy("case_id").agg(F.min_by(F.struct("longitude", "latitude"), F.col("station_code")).alias("t"))
+    """Per case: latest parsable date of any row + 24 h, at the valid station with the smallest code.
+
+    Rows are partitioned by case once; the station's first row (a window per case and station) and
+    the per-case aggregate both reuse that partitioning, so the export is scanned and shuffled once.
+    """
+    p = parsed(rows).repartition("case_id")
+    first = Window.partitionBy("case_id", "station_code").orderBy("row_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    t = p.withColumn("_lon0", F.first("longitude").over(first)).withColumn("_lat0", F.first("latitude").over(first))
+    usable = F.col("valid") & F.col("_lon0").isNotNull() & F.col("_lat0").isNotNull()
+    loc = F.min(F.when(usable, F.struct(F.col("station_code"), F.col("_lon0").alias("lon"), F.col("_lat0").alias("lat"))))
+    g = t.groupBy("case_id").agg(F.max("ts").alias("_latest"), loc.alias("t"))
     start = F.timestamp_add("HOUR", F.lit(TARGET_OFFSET_HOURS), F.col("_latest"))
-    return latest.join(loc, "case_id", "left").select(
+    return g.select(
         "case_id",
         format_ts(start, SECONDS_FORMAT).alias("prediction_start_time"),
-        F.col("t.longitude").alias("target_longitude"),
-        F.col("t.latitude").alias("target_latitude"),
+        F.col("t.lon").alias("target_longitude"),
+        F.col("t.lat").alias("target_latitude"),
     )
 
 
