@@ -68,18 +68,17 @@ def valid_readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def derive_targets(rows: DataFrame) -> DataFrame:
-    """Per case: latest parsable date of any row + 24 h, at the valid station with the smallest code.
-
-    Rows are partitioned by case once; the station's first row (a window per case and station) and
-    the per-case aggregate both reuse that partitioning, so the export is scanned and shuffled once.
-    """
+def _located(rows: DataFrame) -> DataFrame:
+    """Parsed rows partitioned by case, each with its station's first-row coordinates."""
     p = parsed(rows).repartition("case_id")
     first = Window.partitionBy("case_id", "station_code").orderBy("row_no").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     t = p.withColumn("_lon0", F.first("longitude").over(first)).withColumn("_lat0", F.first("latitude").over(first))
-    usable = F.col("valid") & F.col("_lon0").isNotNull() & F.col("_lat0").isNotNull()
-    loc = F.min(F.when(usable, F.struct(F.col("station_code"), F.col("_lon0").alias("lon"), F.col("_lat0").alias("lat"))))
+    return t.withColumn("_usable", F.col("valid") & F.col("_lon0").isNotNull() & F.col("_lat0").isNotNull())
+
+
+def _targets_of(t: DataFrame) -> DataFrame:
+    loc = F.min(F.when(F.col("_usable"), F.struct(F.col("station_code"), F.col("_lon0").alias("lon"), F.col("_lat0").alias("lat"))))
     g = t.groupBy("case_id").agg(F.max("ts").alias("_latest"), loc.alias("t"))
     start = F.timestamp_add("HOUR", F.lit(TARGET_OFFSET_HOURS), F.col("_latest"))
     return g.select(
@@ -90,6 +89,15 @@ def derive_targets(rows: DataFrame) -> DataFrame:
     )
 
 
+def derive_targets(rows: DataFrame) -> DataFrame:
+    """Per case: latest parsable date of any row + 24 h, at the valid station with the smallest code.
+
+    Rows are partitioned by case once; the station's first row (a window per case and station) and
+    the per-case aggregate both reuse that partitioning, so the export is scanned and shuffled once.
+    """
+    return _targets_of(_located(rows))
+
+
 def limit_cases(rows: DataFrame, n: int = DEFAULT_CASE_LIMIT) -> DataFrame:
     """Rows of the first ``n`` cases by first appearance (smallest ``row_no``); ``n <= 0``: all."""
     r = rows.filter(F.col("case_id").isNotNull())
@@ -130,13 +138,17 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 
 
 def feature_cases(rows: DataFrame) -> DataFrame:
-    """Per kept case and station: history size and mean, and the case's derived target."""
-    v = valid_readings(rows)
-    per_station = v.groupBy("case_id", "station_code").agg(
-        F.first("longitude").alias("longitude"), F.first("latitude").alias("latitude"),
+    """Per kept case and station: history size and mean, and the case's derived target.
+
+    Station statistics and case targets are both aggregated from one case-partitioned pass, and
+    joined on ``case_id`` without another exchange.
+    """
+    t = _located(rows)
+    per_station = t.filter("_usable").groupBy("case_id", "station_code").agg(
+        F.first("_lon0").alias("longitude"), F.first("_lat0").alias("latitude"),
         F.count("*").alias("history_count"), F.avg("pm10").alias("history_mean"),
     )
-    return per_station.join(derive_targets(rows), "case_id").select(
+    return per_station.join(_targets_of(t), "case_id").select(
         "case_id", "station_code", "longitude", "latitude", "history_count", "history_mean",
         "prediction_start_time", "target_longitude", "target_latitude",
     )
