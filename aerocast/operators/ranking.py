@@ -13,21 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerocast.session import cut_lineage
 
-def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
-    """Add a 0-based dense position ``name`` following ``order`` (which must be unique)."""
+
+def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
+    """Add a 0-based dense position ``name`` following ``order`` (which must be unique).
+
+    The range-partitioned rows are written once with their partition's number, as Spark draws the
+    bounds of the ranges from a random sample: counting and numbering must see the same ranges.
+    """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(ranged, "ranked")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))

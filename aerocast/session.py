@@ -33,12 +33,15 @@ def build_session(master: str | None = None, app_name: str = "aerocast", shuffle
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and documents.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set; otherwise a folder
-    below the session's warehouse, which a cluster keeps on shared storage as well.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set. A session on one
+    machine may do without it and then uses a folder below its warehouse; on a cluster the setting
+    is required, as executors cannot see each other's local folders.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_aerocast_scratch"
     return root.rstrip("/")
 
