@@ -15,7 +15,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -141,10 +143,16 @@ class WordEncoder:
                 self.known = {}
             new = [w for w in dict.fromkeys(words) if w not in self.known]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
             return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
 
 
+@cache
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python worker, whose remembered words serve all of its tasks."""
+    return WordEncoder(tokenizer_path)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Encode whole texts and write them in ascending order of id; each document ends with ``end_id``.
@@ -159,7 +167,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for batch in batches:
             for part, doc_id, text in zip(*(batch.column(c) for c in (0, 1, 2))):
                 if writer is None:
-                    encoder = WordEncoder(tokenizer_path)
+                    encoder = word_encoder(tokenizer_path)
                     end = np.array([end_id], "<u4")
                     system, inside = open_folder(folder)
                     system.create_dir(inside, recursive=True)
