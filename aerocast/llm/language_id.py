@@ -84,12 +84,11 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
         held = np.flatnonzero(total)
         yield pd.DataFrame({"feature": np.r_[-1, held], "n": np.r_[n, total[held]]})
 
-    rows = texts.select("text").mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    counts = dict(zip(rows["feature"], rows["n"]))
-    frequencies = np.zeros(1 << FEATURE_BITS)
-    held = rows[rows["feature"] >= 0]
-    frequencies[held["feature"]] = held["n"]
-    return int(counts.get(-1, 0)), frequencies
+    rows = texts.select("text").mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    # Feature -1 counts the texts; it goes to the last place.
+    counts = np.zeros((1 << FEATURE_BITS) + 1, np.int64)
+    counts[rows["feature"].to_numpy()] = rows["n"].to_numpy()
+    return int(counts[-1]), counts[:-1]
 
 
 def train_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_classes: int, epochs: int = 3, alpha: float = 0.5,
@@ -148,15 +147,16 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, text_col: s
             for text, lang in zip(frame["text"], frame["lang"]):
                 tf = sum(np.bincount(g, minlength=1 << FEATURE_BITS) for g in gram_features(text))
                 held = np.flatnonzero(tf)
-                rows.append((lang, held.astype(np.int32), (tf[held] / tf.sum()).astype(np.float32)))
+                rows.append((lang, held.astype("<i4").tobytes(), (tf[held] / tf.sum()).astype("<f4").tobytes()))
             yield pd.DataFrame(rows, columns=["lang", "features", "shares"])
 
     chosen = labelled.sample(min(1.0, sample_documents / n_docs), seed=7)
-    sample = chosen.mapInPandas(features, "lang string, features array<int>, shares array<float>").toPandas()
+    sample = chosen.mapInPandas(features, "lang string, features binary, shares binary").toArrow().to_pydict()
     languages = sorted(set(sample["lang"]))
-    labels = sample["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
+    labels = np.searchsorted(languages, sample["lang"])
     # Scaled so that a text's TF-IDF values have a norm near 1, which suits the learner's rates.
-    rows = [(np.asarray(f), SCALE * np.asarray(s) * idf[f]) for f, s in zip(sample["features"], sample["shares"])]
+    rows = [(f, SCALE * s * idf[f]) for f, s in zip((np.frombuffer(b, "<i4") for b in sample["features"]),
+                                                    (np.frombuffer(b, "<f4") for b in sample["shares"]))]
     held = np.arange(len(rows)) % 5 == 4
     weights, bias = train_ftrl([r for r, h in zip(rows, held) if not h], labels[~held], len(languages))
     scores = np.array([x @ weights[f] + bias for (f, x), h in zip(rows, held) if h]).reshape(-1, len(languages))
