@@ -9,11 +9,12 @@ similarity to every member; only groups that the bound lets through are opened a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.common import broadcast_within
@@ -21,7 +22,7 @@ from aerocast.llm.components import connected_components
 from aerocast.llm.shingles import set_id, shingle_set, signatures
 from aerocast.session import cut_lineage
 
-GROUP_SIZE = 256
+GROUP_SIZE = 512
 COLUMNS_AT_ONCE = 8192
 WIDTH, PERCENT = 5, 80
 
@@ -167,33 +168,71 @@ def _open_groups(percent: int):
                     key, nodes, sides, sets = (family, i, j), [], [], []
                 nodes.append(node)
                 sides.append(side)
-                sets.append(np.frombuffer(tokens.as_buffer(), np.uint64))
+                sets.append(tokens.values.to_numpy().view(np.uint64))
         if len(sets) > 1:
             yield result()
 
     return run
 
 
+def linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``sets`` whose shingles are common enough in their own family to link at all.
+
+    The family is one group here, and its union holds the shingles of at least two members.
+    """
+    rows = sets.select("family", "node", F.explode("tokens").alias("token"))
+    union = rows.groupBy("family", "token").agg(F.count("*").alias("n")).filter("n > 1").select("family", "token")
+    common = rows.join(cut_lineage(union, "family-unions"), ["family", "token"]).groupBy("node").agg(F.count("*").alias("common"))
+    # A link needs percent/(100+percent) of both sizes in common, and a partner of percent/100 of the size.
+    size = F.size("tokens")
+    enough = F.col("common") * (100 + percent) >= percent * (size + F.ceil(size * percent / 100))
+    return sets.join(common, "node").filter(enough).drop("common")
+
+
+def pairs_of_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame:
+    """Each set once for every group it has to meet: ``family``, ``i``, ``j`` (the two groups), ``node``, ``side``, ``tokens``.
+
+    Groups hold sets of similar size. Sets link only within a size level or to the next one.
+    """
+    level = F.floor(F.log(F.size("tokens").cast("double")) / math.log(100.01 / percent)).cast("long")
+    sets = sets.withColumn("level", level)
+    sizes = sets.groupBy("family", "level").agg(F.ceil(F.count("*") / group_size).alias("groups"))
+    near = sizes.select("family", F.struct("level", "groups").alias("other"), F.explode(F.sequence(F.col("level") - 1, F.col("level") + 1)).alias("level"))
+    near = cut_lineage(near.groupBy("family", "level").agg(F.collect_list("other").alias("others")), "groups-to-meet")  # at most three
+
+    def number(of_level: Column, k: Column) -> Column:
+        return of_level * (1 << 40) + k
+
+    groups = F.filter("others", lambda x: x["level"] == F.col("level"))[0]["groups"]
+    own = number(F.col("level"), F.pmod(F.xxhash64("node"), groups))
+    met = F.flatten(F.transform("others", lambda x: F.transform(F.sequence(F.lit(0).cast("long"), x["groups"] - 1), lambda k: number(x["level"], k))))
+    rows = sets.join(near, ["family", "level"]).select("family", "node", "tokens", own.alias("own"), F.explode(met).alias("met"))
+    return rows.select("family", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "node",
+                       (F.col("own") > F.col("met")).cast("int").alias("side"), "tokens")
+
+
 def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links between nodes: ``a``, ``b`` (a node it reaches) and ``n_links`` found in one pair of groups."""
     families = cut_lineage(connected_components(shared_signatures(table)), "families")
     members = table.select("doc_id", "node").join(families, "node").groupBy("component", "node").agg(F.min("doc_id").alias("doc_id"))
     members = cut_lineage(members.withColumnRenamed("component", "family"), "family-members")
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / group_size).cast("int").alias("groups"))
-    members = cut_lineage(members.join(sizes, "family"), "family-groups")
+    small = members.groupBy("family").agg((F.count("*") <= group_size).alias("small"))
+    members = cut_lineage(members.join(small, "family"), "family-sizes")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text, width).tobytes() for text in _texts(batch.column(3))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())], ["family", "node", "groups", "tokens"])
+            sets = [shingle_set(text, width) for text in _texts(batch.column(3))]
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            flat = _signed(np.concatenate([np.zeros(0, np.uint64), *sets]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.ListArray.from_arrays(ends, flat)], ["family", "node", "small", "tokens"])
 
     # One text of each node; only these have their shingles sent on.
-    chosen = docs.join(broadcast_within(members, F.lit(40)), "doc_id").select("family", "node", "groups", "text")
-    sets = chosen.mapInArrow(tokens, "family long, node long, groups int, tokens binary")
-    own = F.pmod(F.xxhash64("node"), F.col("groups")).cast("int")
-    met = sets.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-    pairs = met.select("family", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "node",
-                       (F.col("own") > F.col("met")).cast("int").alias("side"), "tokens")
+    chosen = docs.join(broadcast_within(members, F.lit(40)), "doc_id").select("family", "node", "small", "text")
+    sets = cut_lineage(chosen.mapInArrow(tokens, "family long, node long, small boolean, tokens array<long>"), "family-shingles")
+    zero = F.lit(0).cast("long")
+    pairs = sets.filter("small").select("family", zero.alias("i"), zero.alias("j"), "node", F.lit(0).alias("side"), "tokens")
+    large = cut_lineage(linkable(sets.filter("NOT small"), percent), "linkable-sets")
+    pairs = pairs.unionByName(pairs_of_groups(large, percent, group_size))
     pairs = pairs.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
     return cut_lineage(pairs.mapInArrow(_open_groups(percent), "a long, b long, n_links long"), "links")
 

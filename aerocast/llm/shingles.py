@@ -78,16 +78,17 @@ def _classes(percent: int, up_to: int) -> tuple[np.ndarray, list[tuple[int, int]
     shapes = []
     for top in bounds[1:]:
         differ = 2 * (top - 1) * (100 - percent) // (100 + percent)
-        shapes.append((differ, differ + 1 + max(2, differ // 8)))
+        shapes.append((differ, differ + 1 + max(2, differ // 4)))
     return np.array(bounds), shapes
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Numbers of which any two different sets of at least ``percent`` Jaccard similarity share one.
 
-    The shingles are dealt into more parts than two such sets can differ in shingles, so some part
-    is equal in both. Each part's content is one signature. Empty parts are left out, except for a
-    set with so many of them that they might be all it shares.
+    The shingles are dealt into more parts than two such sets can differ in shingles, so some parts
+    are equal in both. Each part's content is one signature. There are a few parts to spare, and as
+    many of the smallest parts, which say the least, are left out. Equal parts have the same order
+    by size in both sets, so the largest of them is left out of neither.
     """
     n = len(shingles)
     bounds, shapes = _classes(percent, 1 << max(n, 1).bit_length())
@@ -98,10 +99,10 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     for k in (own, own + 1):
         differ, parts = shapes[k]
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        sizes = np.bincount(part.astype(np.int64), minlength=parts)
+        kept = np.argsort(sizes, kind="stable")[parts - differ - 1:].astype(np.uint64)
+        sums = np.zeros(parts, np.uint64)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        label = np.array([k + 1], np.uint64) * _BASE
-        found.append(scramble(np.add.reduceat(mixed, starts) + label + part[starts] * _STEP))
-        if len(starts) <= differ:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-            found.append(scramble(label + empty * _STEP))
+        sums[part[starts]] = np.add.reduceat(mixed, starts)
+        found.append(scramble(sums[kept] + np.array([k + 1], np.uint64) * _BASE + kept * _STEP))
     return np.concatenate(found)
