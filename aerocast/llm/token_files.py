@@ -31,7 +31,7 @@ from aerocast.session import cut_lineage, new_scratch_path
 MAGIC = b"TOKB"
 BLOCK_IDS = 65536
 END_ID = 1
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
