@@ -77,19 +77,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     and vectors take no part; shorter vectors are filled up with zeros. Repeated candidates each
     take a rank, repeated queries are answered once.
     """
-    vectors, queries = (cut_lineage(t.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v")).dropna(), "search-vectors")
-                        for t in (vectors, queries.dropDuplicates([id_col])))
+    # A row's slot decides its block; it is written once, so that all copies of the row agree.
+    columns = [F.col(id_col).alias("id"), F.col(vector_col).alias("v"), F.xxhash64(F.monotonically_increasing_id()).alias("slot")]
+    vectors, queries = (cut_lineage(t.select(*columns).dropna(), "search-vectors") for t in (vectors, queries.dropDuplicates([id_col])))
     sizes = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
     n_queries, widest = queries.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(sizes["width"] or 0, widest or 0)
     q_blocks, c_blocks = n_queries // query_block + 1, sizes["n"] // candidate_block + 1
 
-    def block(n: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(n)).cast("int")
-
     def copied(t: DataFrame, own: int, other: int, side: str) -> DataFrame:
         # Each row goes to its own block, once for every block of the other side.
-        return t.select(F.lit(side == "q").alias("asks"), "id", "v", block(own).alias(side), F.explode(
+        return t.select(F.lit(side == "q").alias("asks"), "id", "v", F.pmod("slot", F.lit(own)).cast("int").alias(side), F.explode(
             F.sequence(F.lit(0), F.lit(other - 1))).alias("c" if side == "q" else "q"))
 
     def search(key: tuple, rows: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
