@@ -4,15 +4,13 @@ MLlib's ``StandardScaler`` uses the sample deviation and does not centre by defa
 ``RobustScaler`` does not interpolate quantiles and zeroes columns with zero spread. These
 scalers fit one small statistics table (one row per feature) with a single aggregation over the
 training rows and apply it as column arithmetic, so scaling stays inside whole-stage codegen.
-The applied form is also available as a persisted ``SQLTransformer``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10_000  # rank error 1/10,000 of the rows
@@ -37,18 +35,46 @@ def standard_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return long.select("feature", "mean", F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"))
 
 
+def exact_quantiles(df: DataFrame, features: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per feature the interpolated quantiles ``q``, at 0-based positions share*(n-1) of its non-null values.
+
+    A sketch gives each quantile a narrow range of values that must hold it. Values below the range
+    are only counted, and just the distinct values inside it are put in order.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features]))).select("col.*")
+    values = values.filter("x IS NOT NULL")
+    margin = 2.0 / APPROX_ACCURACY
+    edges = [min(1.0, max(0.0, s + d)) for s in shares for d in (-margin, margin)]
+    sketch = values.groupBy("feature").agg(F.percentile_approx("x", edges, APPROX_ACCURACY).alias("e"), F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"))
+    # Next to the ends of the data the sketch's own error could leave out the extremes.
+    ranges = sketch.select("feature", F.explode(F.array(*[F.struct(
+        F.lit(i).alias("k"), (F.col("n") - 1).cast("double").alias("top"), F.lit(float(s)).alias("share"),
+        F.when(F.lit(s) <= margin, F.col("least")).otherwise(F.col("e")[2 * i]).alias("low"),
+        F.when(F.lit(s) >= 1 - margin, F.col("most")).otherwise(F.col("e")[2 * i + 1]).alias("high")) for i, s in enumerate(shares)])).alias("r")).select("feature", "r.*")
+    placed = values.join(ranges, "feature").filter("x <= high")
+    inside = F.when(F.col("x") >= F.col("low"), F.col("x"))
+    counts = placed.groupBy("feature", "k", "share", "top", inside.alias("x")).agg(F.count("*").alias("c"))
+    upto = F.sum("c").over(Window.partitionBy("feature", "k").orderBy(F.col("x").asc_nulls_first()))
+    at = F.col("share") * F.col("top")
+    ranked = counts.withColumn("upto", upto).filter("x IS NOT NULL")
+    pick = ranked.groupBy("feature", "k").agg(
+        F.min(F.when(F.col("upto") > F.floor(at), F.col("x"))).alias("a"), F.min(F.when(F.col("upto") > F.ceil(at), F.col("x"))).alias("b"),
+        F.first(at - F.floor(at)).alias("part"))
+    value = F.col("a") + (F.coalesce("b", "a") - F.col("a")) * F.col("part")
+    return pick.groupBy("feature").agg(F.sort_array(F.collect_list(F.struct("k", value.alias("v"))))["v"].alias("q"))
+
+
 def robust_stats(df: DataFrame, features: Sequence[str], exact: bool = True, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Per feature: quartiles, median and interquartile range (scale 1.0 when the range is 0).
 
     ``exact=True`` interpolates at position q*(n-1) like the usual quantile definition;
-    ``exact=False`` uses ``percentile_approx`` (a mergeable sketch) for very large inputs.
+    ``exact=False`` uses ``percentile_approx`` (a mergeable sketch), which is enough to fit models.
     """
-    aggs = []
-    for i, f in enumerate(features):
-        c = F.col(f).cast("double")
-        q = F.percentile(c, [0.25, 0.5, 0.75]) if exact else F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
-        aggs.append(q.alias(f"q__{i}"))
-    long = _long(df.agg(*aggs), features, ["q"])
+    shares = [0.25, 0.5, 0.75]
+    if exact:
+        long = exact_quantiles(df, features, shares)
+    else:
+        long = _long(df.agg(*[F.percentile_approx(F.col(f).cast("double"), shares, accuracy).alias(f"q__{i}") for i, f in enumerate(features)]), features, ["q"])
     iqr = F.col("q")[2] - F.col("q")[0]
     return long.select(
         "feature", F.col("q")[0].cast("double").alias("q1"), F.col("q")[1].cast("double").alias("median"),
@@ -69,10 +95,3 @@ def apply_scaling(df: DataFrame, fitted: dict[str, tuple[float, float]]) -> Data
         for c in df.columns
     ]
     return df.select(*cols)
-
-
-def scaling_transformer(fitted: dict[str, tuple[float, float]], passthrough: Sequence[str]) -> SQLTransformer:
-    """The same scaling as a persistable ``SQLTransformer`` (for model bundles)."""
-    exprs = [f"`{c}`" for c in passthrough]
-    exprs += [f"(CAST(`{c}` AS DOUBLE) - ({m!r})) / ({s!r}) AS `{c}`" for c, (m, s) in fitted.items()]
-    return SQLTransformer(statement=f"SELECT {', '.join(exprs)} FROM __THIS__")

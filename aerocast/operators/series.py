@@ -73,9 +73,10 @@ def fill_gaps(df: DataFrame, columns: Sequence[str], key: Sequence[str] = SERIES
             *[F.last(c, ignorenulls=True).over(bwd).alias(c) for c in columns],
         )
     if default is not None:
+        types = {f.name: f.dataType for f in df.schema.fields}
         staged = staged.select(
             *[c for c in staged.columns if c not in columns],
-            *[F.coalesce(F.col(c), F.lit(default)).alias(c) for c in columns],
+            *[F.coalesce(F.col(c), F.lit(default).cast(types[c])).alias(c) for c in columns],
         )
     return staged.select(*df.columns)
 

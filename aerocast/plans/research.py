@@ -137,7 +137,7 @@ def table_splits(rows: DataFrame, table: DataFrame, random: bool = False, seed:
     return temporal_split(cs, ["start_ts", "first_row", "case_id"]).select("case_id", "split")
 
 
-def fit_scaler(train: DataFrame, features: Sequence[str], kind: str = "standard", exact: bool = True) -> DataFrame:
+def fit_scaler(train: DataFrame, features: Sequence[str], kind: str = "standard", exact: bool = False) -> DataFrame:
     return standard_stats(train, features) if kind == "standard" else robust_stats(train, features, exact=exact)
 
 
@@ -146,12 +146,16 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def prepared(rows: DataFrame, scaler: str = "robust", random: bool = False) -> tuple[DataFrame, list[str]]:
-    """Training table with ``split``, scaled features (fitted on train rows only) and ``label``."""
+    """Training table with ``split``, scaled features (fitted on train rows only) and ``label``.
+
+    The columns that fixed rules predict from are kept unscaled as ``raw_<name>``.
+    """
     table = materialized_training_table(rows)
     feats = model_features(table)
     split = table_splits(rows, table, random=random)
     t = table.join(split, "case_id").withColumn("label", F.col("pm10"))
     stats = fit_scaler(t.filter(F.col("split") == "train"), feats, scaler)
+    t = t.select("*", *[F.col(c).cast("double").alias(f"raw_{c}") for c in RULE_COLUMNS])
     scaled = apply_scaling(t, collect_stats(stats, "mean" if scaler == "standard" else "median"))
     return assemble(scaled, feats), feats
 
@@ -181,16 +185,23 @@ def random_forest() -> RandomForestRegressor:
                                  featureSubsetStrategy="all", seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
+RULE_COLUMNS = ("pm10_lag_1", "pm10_rolling_mean_24")
+
+
 def standard_members() -> list[Member]:
     return [Member("gbt_subsampled", gbt_subsampled()), Member("gbt_absolute", gbt_absolute()),
             Member("random_forest", random_forest())]
 
 
-def deterministic_members() -> list[Member]:
-    """Fixed rules with exact expected values: last value, trailing mean, constant."""
+def deterministic_members(prefix: str = "") -> list[Member]:
+    """Fixed rules with exact expected values: last value, trailing mean, constant.
+
+    ``prefix`` names the unscaled copies of their columns in a scaled table.
+    """
+    last, trailing = (F.col(f"{prefix}{c}").cast("double") for c in RULE_COLUMNS)
     return [
-        Member("last", rule=F.col("pm10_lag_1").cast("double")),
-        Member("trailing", rule=F.col("pm10_rolling_mean_24").cast("double")),
+        Member("last", rule=last),
+        Member("trailing", rule=trailing),
         Member("constant", rule=F.lit(25.0)),
     ]
 
@@ -332,7 +343,7 @@ def custom_forecaster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user estimator (here a ridge regression) joins fixed members with its own weight."""
     data, _ = prepared(_rows(spark, data_dir))
     data = data.cache()
-    members = deterministic_members() + [Member("custom_ridge", LinearRegression(regParam=1.0, elasticNetParam=0.0))]
+    members = deterministic_members("raw_") + [Member("custom_ridge", LinearRegression(regParam=1.0, elasticNetParam=0.0))]
     ens = Ensemble(members, [0.1, 0.3, 0.2, 0.4]).fit(data.filter(F.col("split") == "train"))
     scored = ens.transform(data.filter(F.col("split") == "test"))
     return ens.long_predictions(scored, ["case_id", "row_no"])

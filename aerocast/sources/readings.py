@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.calendar import season
 from aerocast.functions.timetext import hours_between
-from aerocast.operators.joins import dimension
 from aerocast.tables import read_table
 
 READING_COLUMNS = ("station_code", "timestamp", "pm10", "source_file", "row_no", "loaded_at")
@@ -35,7 +34,7 @@ def _row_reason(registered: Column) -> Column:
 
 
 def _with_registration(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    codes = dimension(registry.select("station_code").distinct().withColumn("_registered", F.lit(True)))
+    codes = registry.select("station_code").distinct().withColumn("_registered", F.lit(True))
     return readings.join(codes, "station_code", "left").withColumn("_registered", F.coalesce("_registered", F.lit(False)))
 
 
