@@ -43,14 +43,15 @@ def exact_quantiles(df: DataFrame, features: Sequence[str], shares: Sequence[flo
     """
     values = df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features]))).select("col.*")
     values = values.filter("x IS NOT NULL")
-    margin = 2.0 / APPROX_ACCURACY
+    margin = 3.0 / APPROX_ACCURACY
     edges = [min(1.0, max(0.0, s + d)) for s in shares for d in (-margin, margin)]
     sketch = values.groupBy("feature").agg(F.percentile_approx("x", edges, APPROX_ACCURACY).alias("e"), F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"))
-    # Next to the ends of the data the sketch's own error could leave out the extremes.
+    # Few values need no narrower range; next to the ends the sketch's error could leave out the extremes.
+    few = F.col("n") < APPROX_ACCURACY
     ranges = sketch.select("feature", F.explode(F.array(*[F.struct(
         F.lit(i).alias("k"), (F.col("n") - 1).cast("double").alias("top"), F.lit(float(s)).alias("share"),
-        F.when(F.lit(s) <= margin, F.col("least")).otherwise(F.col("e")[2 * i]).alias("low"),
-        F.when(F.lit(s) >= 1 - margin, F.col("most")).otherwise(F.col("e")[2 * i + 1]).alias("high")) for i, s in enumerate(shares)])).alias("r")).select("feature", "r.*")
+        F.when(few | F.lit(s <= margin), F.col("least")).otherwise(F.col("e")[2 * i]).alias("low"),
+        F.when(few | F.lit(s >= 1 - margin), F.col("most")).otherwise(F.col("e")[2 * i + 1]).alias("high")) for i, s in enumerate(shares)])).alias("r")).select("feature", "r.*")
     placed = values.join(ranges, "feature").filter("x <= high")
     inside = F.when(F.col("x") >= F.col("low"), F.col("x"))
     counts = placed.groupBy("feature", "k", "share", "top", inside.alias("x")).agg(F.count("*").alias("c"))
