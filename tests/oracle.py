@@ -46,8 +46,9 @@ def rows_of_duck(con, sql, columns):
 
 
 def assert_same(spark_df, con, sql, columns=None, rel_tol=1e-9):
-    # Compare the columns the SQL states (a job may carry more, e.g. every feature column).
-    columns = columns or [c for c in con.sql(sql).columns if c in spark_df.columns]
+    # A job must return every column that the SQL states; it may carry more, such as all features.
+    columns = columns or con.sql(sql).columns
+    assert not set(columns) - set(spark_df.columns), f"missing columns: {set(columns) - set(spark_df.columns)}"
     a = sorted(rows_of_spark(spark_df, columns), key=_key)
     b = sorted(rows_of_duck(con, sql, columns), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
