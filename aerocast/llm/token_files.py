@@ -13,6 +13,7 @@ the packed bits, which run from the highest bit down.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from array import array
@@ -31,7 +32,9 @@ from aerocast.session import cut_lineage, new_scratch_path
 MAGIC = b"TOKB"
 BLOCK_IDS = 65536
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+WORDS_AT_ONCE = 4096
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -118,33 +121,64 @@ class TokenFile:
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins characters across white space.
 
-    Each word between ASCII white space is encoded once and remembered, up to a bound.
+    Each word between ASCII white space is encoded once and remembered; without its case and apart
+    from the punctuation after it, if the tokenizer ignores the one and splits off the other. Once
+    ``cached_words`` are remembered, they make way for new ones, but those met again meanwhile stay.
     """
 
-    def __init__(self, tokenizer_path: str):
+    def __init__(self, tokenizer_path: str, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[bytes, bytes] = {}
+        self.cached_words = cached_words
+        self.recent: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = string.ascii_letters
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        self.splits_punctuation = splitter is not None and all(
+            len(splitter.pre_tokenize_str(f"{end}{chr(mark)}")) == 2 for end in "a0" for mark in PUNCTUATION)
 
     @property
     def bits(self) -> int:
         """The fewest bits that hold every id of the vocabulary."""
         return max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
 
+    def parts(self, word: bytes) -> tuple[bytes, bytes]:
+        """Two parts whose ids, one after the other, are the word's; the second may be empty."""
+        lower = word.lower()
+        if any(token in lower for token in self.added):
+            return word, b""  # such tokens are found in the text as it stands
+        if self.ignores_case and word.isascii():
+            word = lower
+        if self.splits_punctuation:
+            body = word.rstrip(PUNCTUATION)
+            # Other marks than ASCII ones may form one token with the punctuation after them.
+            if body[-1:].isalnum():
+                return body, word[len(body):]
+        return word, b""
+
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text."""
         words = text.split()
-        try:
-            return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
-        except KeyError:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
-            return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+        distinct = set(words)
+        parts = {w: self.parts(w) for w in distinct if w not in self.recent}
+        new = {p for pair in parts.values() for p in pair if p not in self.recent}
+        if len(self.recent) + len(new) > self.cached_words:
+            self.earlier, self.recent = self.recent, {}
+            parts = {w: self.parts(w) for w in distinct}
+            new = {p for pair in parts.values() for p in pair}
+        self.recent.update([(p, self.earlier[p]) for p in new if p in self.earlier])
+        unseen = [p for p in new if p not in self.recent]
+        for at in range(0, len(unseen), WORDS_AT_ONCE):
+            some = unseen[at:at + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+            self.recent.update(zip(some, [array("I", e.ids).tobytes() for e in found]))
+        ids = {w: self.recent[w] for w in distinct if w not in parts}
+        ids.update([(w, self.recent[body] + self.recent[end]) for w, (body, end) in parts.items()])
+        return np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
 
 
 @cache

@@ -198,6 +198,20 @@ def test_token_files_equal_direct_encoding(docs, texts, tokenizer_path):
         start += len(ids)
 
 
+def test_remembered_words_equal_direct_encoding(tokenizer_path):
+    from tokenizers import Tokenizer
+
+    # Made up for the test: punctuation, case, combining marks and symbols in odd places.
+    ends = ["", ".", "...", "'", "'s", "'S", "!?", "\u2026.", ")", "_", "\u0301,", "\0", "\u20ac$", "<|endoftext|>", "<|EndOfText|>."]
+    starts = ["Word", "word", "J\u030c", "j\u030c", "\u00c9t\u00e9", "I\u0307", "a1", "x\u00b2", "", "(\u4e2d", "don't", "\u2026"]
+    words = [a + b for a in starts for b in ends]
+    direct, encoder = Tokenizer.from_file(tokenizer_path), token_files.WordEncoder(tokenizer_path, cached_words=40)
+    assert encoder.ignores_case and encoder.splits_punctuation
+    for at in range(0, 2 * len(words), 7):
+        text = " ".join((words * 3)[at:at + 20])
+        assert encoder.encode(text.encode()).tolist() == direct.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shards_fit_and_split_only_where_needed(spark, docs):
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(7, "copy" * 50)] * 300, "doc_id long, text string"))
     got = sharding.assign_shards(rows, max_bytes=20_000).collect()
