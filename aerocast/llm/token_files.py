@@ -148,11 +148,8 @@ class WordEncoder:
 
     def parts(self, word: bytes) -> tuple[bytes, bytes]:
         """Two parts whose ids, one after the other, are the word's; the second may be empty."""
-        lower = word.lower()
-        if any(token in lower for token in self.added):
-            return word, b""  # such tokens are found in the text as it stands
         if self.ignores_case and word.isascii():
-            word = lower
+            word = word.lower()
         if self.splits_punctuation:
             body = word.rstrip(PUNCTUATION)
             # Other marks than ASCII ones may form one token with the punctuation after them.
@@ -164,11 +161,14 @@ class WordEncoder:
         """The ids of a UTF-8 text."""
         words = text.split()
         distinct = set(words)
-        parts = {w: self.parts(w) for w in distinct if w not in self.recent}
+        lower = text.lower()
+        # Added tokens are found in the text as it stands, so words of a text that may hold one stay whole.
+        split = (lambda w: (w, b"")) if any(token in lower for token in self.added) else self.parts
+        parts = {w: split(w) for w in distinct if w not in self.recent}
         new = {p for pair in parts.values() for p in pair if p not in self.recent}
         if len(self.recent) + len(new) > self.cached_words:
             self.earlier, self.recent = self.recent, {}
-            parts = {w: self.parts(w) for w in distinct}
+            parts = {w: split(w) for w in distinct}
             new = {p for pair in parts.values() for p in pair}
         self.recent.update([(p, self.earlier[p]) for p in new if p in self.earlier])
         unseen = [p for p in new if p not in self.recent]

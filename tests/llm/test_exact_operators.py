@@ -208,8 +208,9 @@ def test_remembered_words_equal_direct_encoding(tokenizer_path):
     direct, encoder = Tokenizer.from_file(tokenizer_path), token_files.WordEncoder(tokenizer_path, cached_words=40)
     assert encoder.ignores_case and encoder.splits_punctuation
     for at in range(0, 2 * len(words), 7):
-        text = " ".join((words * 3)[at:at + 20])
-        assert encoder.encode(text.encode()).tolist() == direct.encode(text, add_special_tokens=False).ids, text
+        some = (words * 3)[at:at + 20]
+        for text in (" ".join(some), " ".join(w for w in some if "<" not in w)):
+            assert encoder.encode(text.encode()).tolist() == direct.encode(text, add_special_tokens=False).ids, text
 
 
 def test_shards_fit_and_split_only_where_needed(spark, docs):
