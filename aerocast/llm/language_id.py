@@ -2,7 +2,8 @@
 
 Features are hashed n-grams weighted by TF-IDF, with document frequencies counted over all training
 documents. The weights are trained with follow-the-regularised-leader and an elastic-net penalty on
-a bounded sample, and a temperature fitted on held-back rows turns scores into probabilities.
+a sample with rows of every language, and a temperature fitted on held-back rows turns scores into
+probabilities.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 FEATURE_BITS = 16
 SIZES = (2, 3)
 SAMPLE_DOCUMENTS = 6000
+# A language with fewer rows than this in the sample's share gets this many, or all that it has.
+LANGUAGE_DOCUMENTS = 200
 NO_LANGUAGE = "und"
 PIECE = 1 << 20
 SCALE = 10.0
@@ -130,9 +133,11 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from the rows of ``docs`` that have a text with a letter and a language.
 
-    Document frequencies cover all of these. The classifier itself is fitted on a random sample of
-    about ``sample_documents`` of them, a fifth of which is held back for the temperature. Without
-    any such row, the model predicts ``und`` for every text.
+    Document frequencies cover all of these. The classifier itself is fitted on a random sample: of
+    each language its share of ``sample_documents``, but at least about ``LANGUAGE_DOCUMENTS`` rows,
+    or all if it has fewer. So every language can be predicted, however rare it is; the biases make
+    up for the different sampling rates. A fifth of each language's rows is held back for the
+    temperature. Without any labelled row, the model predicts ``und`` for every text.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         F.col("lang").isNotNull() & F.regexp_like("text", F.lit(r"\p{L}")))
@@ -150,17 +155,23 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, text_col: s
                 rows.append((lang, held.astype("<i4").tobytes(), (tf[held] / tf.sum()).astype("<f4").tobytes()))
             yield pd.DataFrame(rows, columns=["lang", "features", "shares"])
 
-    chosen = labelled.sample(min(1.0, sample_documents / n_docs), seed=7)
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rates = {lang: min(1.0, max(sample_documents / n_docs, LANGUAGE_DOCUMENTS / n)) for lang, n in sizes.items()}
+    chosen = labelled.sampleBy("lang", rates, seed=7)
     sample = chosen.mapInPandas(features, "lang string, features binary, shares binary").toArrow().to_pydict()
     languages = sorted(set(sample["lang"]))
     labels = np.searchsorted(languages, sample["lang"])
     # Scaled so that a text's TF-IDF values have a norm near 1, which suits the learner's rates.
     rows = [(f, SCALE * s * idf[f]) for f, s in zip((np.frombuffer(b, "<i4") for b in sample["features"]),
                                                     (np.frombuffer(b, "<f4") for b in sample["shares"]))]
-    held = np.arange(len(rows)) % 5 == 4
+    held = np.zeros(len(rows), bool)
+    for k in range(len(languages)):
+        held[np.flatnonzero(labels == k)[4::5]] = True
     weights, bias = train_ftrl([r for r, h in zip(rows, held) if not h], labels[~held], len(languages))
     scores = np.array([x @ weights[f] + bias for (f, x), h in zip(rows, held) if h]).reshape(-1, len(languages))
     temperature = fit_temperature(scores, labels[held]) if held.any() else 1.0
+    # Languages sampled at a higher rate are that much rarer among all documents.
+    bias = bias - temperature * np.log([rates[lang] for lang in languages])
     return LanguageModel(languages, (SCALE * idf[:, None] * weights).astype(np.float32), bias, temperature)
 
 

@@ -42,6 +42,17 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.filter("score < 0 OR score > 1 OR lang_pred IS NULL").isEmpty()
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts; 8 of 3008 would hardly ever turn up in a plain sample of 40.
+    words = {"en": "the house and water with this", "de": "das haus und wasser mit diesem", "fi": "talo ja vesi tämän kissa yö"}
+    rows = [(" ".join(words[lang].split()[(i + k * k) % 6] for k in range(20 + i % 9)), lang)
+            for lang, n in (("en", 2000), ("de", 1000), ("fi", 8)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs, sample_documents=40)
+    assert model.languages == ["de", "en", "fi"]
+    assert language_id.identify(docs, model).filter("lang_pred != lang OR score < 0.5").isEmpty()
+
+
 def test_texts_without_letters_or_labels(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", "en"), (4, "words", None)], "doc_id long, text string, lang string")
     model = language_id.train(docs)
