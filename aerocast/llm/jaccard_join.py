@@ -35,12 +35,21 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written table with each row of ``docs`` as ``doc`` and a unique number for it, ``row``.
+
+    Ids may be null or repeat; the number tells such rows apart.
+    """
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")),
+                       "numbered-documents")
+
+
 def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``node`` (null without words) and its ``signatures``."""
+    """Per row of ``docs`` (``row``, ``doc_id``, ``text``): ``row``, ``doc_id``, ``n_shingles``, ``node`` (null without words) and its ``signatures``."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, marks = [], [], []
-            for text in _texts(batch.column(1)):
+            for text in _texts(batch.column(2)):
                 s = shingle_set(text, width)
                 sizes.append(len(s))
                 nodes.append(set_id(s) if len(s) else None)
@@ -48,10 +57,10 @@ def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             flat = np.concatenate(marks) if marks else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, _signed(flat))],
-                ["doc_id", "n_shingles", "node", "signatures"])
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, _signed(flat))],
+                ["row", "doc_id", "n_shingles", "node", "signatures"])
 
-    return docs.mapInArrow(build, "doc_id long, n_shingles long, node long, signatures array<long>")
+    return docs.select("row", "doc_id", "text").mapInArrow(build, "row long, doc_id long, n_shingles long, node long, signatures array<long>")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +223,7 @@ def pairs_of_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame
 def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links between nodes: ``a``, ``b`` (a node it reaches) and ``n_links`` found in one pair of groups."""
     families = cut_lineage(connected_components(shared_signatures(table)), "families")
-    members = table.select("doc_id", "node").join(families, "node").groupBy("component", "node").agg(F.min("doc_id").alias("doc_id"))
+    members = table.select("row", "node").join(families, "node").groupBy("component", "node").agg(F.min("row").alias("row"))
     members = cut_lineage(members.withColumnRenamed("component", "family"), "family-members")
     small = members.groupBy("family").agg((F.count("*") <= group_size).alias("small"))
     members = cut_lineage(members.join(small, "family"), "family-sizes")
@@ -227,7 +236,7 @@ def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, grou
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.ListArray.from_arrays(ends, flat)], ["family", "node", "small", "tokens"])
 
     # One text of each node; only these have their shingles sent on.
-    chosen = docs.join(broadcast_within(members, F.lit(40)), "doc_id").select("family", "node", "small", "text")
+    chosen = docs.join(broadcast_within(members, F.lit(40)), "row").select("family", "node", "small", "text")
     sets = cut_lineage(chosen.mapInArrow(tokens, "family long, node long, small boolean, tokens array<long>"), "family-shingles")
     zero = F.lit(0).cast("long")
     pairs = sets.filter("small").select("family", zero.alias("i"), zero.alias("j"), "node", F.lit(0).alias("side"), "tokens")
@@ -237,6 +246,21 @@ def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, grou
     return cut_lineage(pairs.mapInArrow(_open_groups(percent), "a long, b long, n_links long"), "links")
 
 
+def grouped_rows(rows: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Per row of a ``numbered`` table: ``row``, ``doc_id``, ``n_shingles``, ``node``, ``n_links`` and ``_group``.
+
+    Rows of one ``_group`` are connected by links or have equal shingle sets; it is null without shingles.
+    """
+    docs = rows.select("row", F.col(f"doc.`{id_col}`").cast("long").alias("doc_id"), F.col(f"doc.`{text_col}`").alias("text"))
+    table = cut_lineage(shingle_table(docs, width, percent), "shingle-sets")
+    links = link_nodes(docs, table, width, percent)
+    groups = connected_components(links).select("node", F.col("component").alias("_group"))
+    per_node = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    found = cut_lineage(per_node.join(groups, "node", "full"), "linked-nodes")
+    found = table.drop("signatures").join(found, "node", "left").withColumn("_group", F.coalesce("_group", "node"))
+    return cut_lineage(found, "grouped-documents")
+
+
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Join documents whose shingle sets have a Jaccard similarity of at least ``percent``/100.
@@ -244,17 +268,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
     to, its own included) and ``n_links`` (other shingle sets that its own links to; equal sets are
     one). Null, empty and wordless texts have no shingles and link with nothing. Ids are whole
-    numbers; rows that repeat an id are judged by their own texts only if the texts are equal, so
-    ids should be unique.
+    numbers; they may be null or repeat, as each row is judged by its own text.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    table = cut_lineage(shingle_table(docs, width, percent), "shingle-sets")
-    links = link_nodes(docs, table, width, percent)
-    groups = connected_components(links).select("node", F.col("component").alias("_group"))
-    per_node = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    found = cut_lineage(per_node.join(groups, "node", "full"), "linked-nodes")
-    rows = table.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn("_group", F.coalesce("_group", "node"))
-    rows = cut_lineage(rows, "grouped-documents")
+    rows = grouped_rows(numbered(docs.select(id_col, text_col)), width, percent, id_col, text_col)
     smallest = rows.filter("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_n"))
     smallest = cut_lineage(smallest.filter("_n > 1").drop("_n"), "component-ids")
     return rows.join(smallest, "_group", "left").select(
@@ -263,10 +279,17 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
 def one_of_each_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each component alone; columns as they were."""
-    found = similar_documents(docs, width, percent, id_col, text_col)
-    dropped = cut_lineage(found.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col)), "near-duplicates")
-    return docs.join(broadcast_within(dropped, F.lit(16)), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with one row of each component alone, that of the smallest id; columns as they were.
+
+    Null ids come last. Rows without shingles all stay.
+    """
+    rows = numbered(docs)
+    found = grouped_rows(rows, width, percent, id_col, text_col).filter("_group IS NOT NULL")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "node", "row")
+    first = found.groupBy("_group").agg(F.min(order)["row"].alias("first"), F.count("*").alias("_n"))
+    first = cut_lineage(first.filter("_n > 1").drop("_n"), "first-of-groups")
+    dropped = cut_lineage(found.join(first, "_group").filter("row != first").select("row"), "near-duplicates")
+    return rows.join(broadcast_within(dropped, F.lit(16)), "row", "left_anti").select("doc.*")
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

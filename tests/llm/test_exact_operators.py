@@ -61,13 +61,28 @@ def test_jaccard_join_equals_all_pairs(docs, texts, width, percent):
 
 
 def test_large_families_are_split_into_groups_without_losing_links(docs):
-    table = jaccard_join.shingle_table(docs.select("doc_id", "text"), 3, 90).cache()
-    small = jaccard_join.link_nodes(docs.select("doc_id", "text"), table, 3, 90, group_size=5)
-    large = jaccard_join.link_nodes(docs.select("doc_id", "text"), table, 3, 90)
+    rows = docs.select(F.col("doc_id").alias("row"), "doc_id", "text")
+    table = jaccard_join.shingle_table(rows, 3, 90).cache()
+    small = jaccard_join.link_nodes(rows, table, 3, 90, group_size=5)
+    large = jaccard_join.link_nodes(rows, table, 3, 90)
     count = lambda links: {r.a: r.n for r in links.groupBy("a").agg(F.sum("n_links").alias("n")).collect()}
     assert count(small) == count(large) != {}
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    # Made-up texts: a and b share no shingle, a2 and b2 are near copies of them.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    a2, b2 = a + " more", b + " more"
+    rows = [(1, a), (1, a), (2, a2), (2, c), (None, a), (None, b), (None, b2), (None, None), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    key = lambda r: tuple(map(str, r))
+    found = sorted(map(tuple, jaccard_join.similar_documents(docs).collect()), key=key)
+    assert found == sorted([(1, 96, 1, 1), (1, 96, 1, 1), (2, 97, 1, 1), (2, 96, 2, 0), (None, 96, 1, 1), (None, 96, None, 1),
+                            (None, 97, None, 1), (None, 0, None, 0), (3, 0, 3, 0), (3, 0, 3, 0)], key=key)
+    kept = sorted(map(tuple, jaccard_join.one_of_each_group(docs).collect()), key=key)
+    assert len(kept) == 6 and [r for r in kept if r[1] not in (b, b2)] == sorted([(1, a), (2, c), (None, None), (3, ""), (3, "")], key=key)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert jaccard_join.similar_documents(none).count() == 0
