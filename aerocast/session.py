@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Makes Spark delete a query's shuffle files when the query ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The tables written by each open block of ``temporary_tables``, innermost last.
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
 
 
 def build_session(master: str | None = None, app_name: str = "aerocast", shuffle_partitions: int | None = None) -> SparkSession:
@@ -56,7 +63,44 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
 
     The written table survives lost executors and gives later stages a short plan, which matters
     for window-heavy feature tables that are read several times (split, scaler fit, model fits).
+    Inside a block of ``temporary_tables`` the table goes when the block ends.
     """
-    path = new_scratch_path(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_scratch_path(spark, label)
+    for tables in _written.get()[-1:]:
+        tables.append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that ``cut_lineage`` writes inside the block when it ends.
+
+    The block gets a function like ``cut_lineage`` for its result, whose table outlasts it. Results
+    that are not written this way cannot be read afterwards.
+    """
+    tables: list[str] = []
+    outer = _written.get()
+    token = _written.set((*outer, tables))
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        inner = _written.set(outer)
+        try:
+            return cut_lineage(df, label)
+        finally:
+            _written.reset(inner)
+
+    try:
+        yield keep
+    finally:
+        _written.reset(token)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for table in tables:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(hadoop).delete(path, True)
