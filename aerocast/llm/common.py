@@ -18,6 +18,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def broadcast_within(df: DataFrame, size: Column, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcasting if the summed ``size`` of its rows is within ``max_bytes``.
 

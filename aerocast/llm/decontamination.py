@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.common import ascii_lower, broadcast_within
+from aerocast.llm.common import ascii_lower, broadcast_within, unused
 from aerocast.session import cut_lineage
 
 WINDOW = 10
@@ -109,10 +109,11 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     Rows are told apart by id and text, so a repeated row shares its copies' verdict.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-    keyed = docs.withColumn("_key", key)
-    hit = find_passages(keyed, benchmark, window, text_col, ("_key",)).filter(F.size("spans") > 0)
-    hit = cut_lineage(hit.select("_key").distinct(), "contaminated")
-    return keyed.join(hit, "_key", "left_anti").drop("_key")
+    name = unused(docs, "_key")
+    keyed = docs.withColumn(name, key)
+    hit = find_passages(keyed.select(name, text_col), benchmark, window, text_col, (name,)).filter(F.size("spans") > 0)
+    hit = cut_lineage(hit.select(name).distinct(), "contaminated")
+    return keyed.join(hit, name, "left_anti").drop(name)
 
 
 def benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerocast.llm.common import broadcast_within
 from aerocast.llm.components import connected_components
 from aerocast.llm.shingles import set_id, shingle_set, signatures
-from aerocast.session import cut_lineage
+from aerocast.session import cut_lineage, temporary_tables
 
 GROUP_SIZE = 512
 COLUMNS_AT_ONCE = 8192
@@ -223,7 +223,7 @@ def pairs_of_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame
 def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links between nodes: ``a``, ``b`` (a node it reaches) and ``n_links`` found in one pair of groups."""
     families = cut_lineage(connected_components(shared_signatures(table)), "families")
-    members = table.select("row", "node").join(families, "node").groupBy("component", "node").agg(F.min("row").alias("row"))
+    members = table.select("row", "node").join(broadcast_within(families, F.lit(16)), "node").groupBy("component", "node").agg(F.min("row").alias("row"))
     members = cut_lineage(members.withColumnRenamed("component", "family"), "family-members")
     small = members.groupBy("family").agg((F.count("*") <= group_size).alias("small"))
     members = cut_lineage(members.join(small, "family"), "family-sizes")
@@ -257,7 +257,7 @@ def grouped_rows(rows: DataFrame, width: int, percent: int, id_col: str, text_co
     groups = connected_components(links).select("node", F.col("component").alias("_group"))
     per_node = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     found = cut_lineage(per_node.join(groups, "node", "full"), "linked-nodes")
-    found = table.drop("signatures").join(found, "node", "left").withColumn("_group", F.coalesce("_group", "node"))
+    found = table.drop("signatures").join(broadcast_within(found, F.lit(24)), "node", "left").withColumn("_group", F.coalesce("_group", "node"))
     return cut_lineage(found, "grouped-documents")
 
 
@@ -270,11 +270,13 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     one). Null, empty and wordless texts have no shingles and link with nothing. Ids are whole
     numbers; they may be null or repeat, as each row is judged by its own text.
     """
-    rows = grouped_rows(numbered(docs.select(id_col, text_col)), width, percent, id_col, text_col)
-    smallest = rows.filter("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_n"))
-    smallest = cut_lineage(smallest.filter("_n > 1").drop("_n"), "component-ids")
-    return rows.join(smallest, "_group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    with temporary_tables(docs.sparkSession) as keep:
+        rows = grouped_rows(numbered(docs.select(id_col, text_col)), width, percent, id_col, text_col)
+        smallest = rows.filter("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_n"))
+        smallest = cut_lineage(smallest.filter("_n > 1").drop("_n"), "component-ids")
+        return keep(rows.join(broadcast_within(smallest, F.lit(16)), "_group", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links")), "similar-documents")
 
 
 def one_of_each_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, id_col: str = "doc_id",
@@ -284,11 +286,12 @@ def one_of_each_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     Null ids come last. Rows without shingles all stay.
     """
     rows = numbered(docs)
-    found = grouped_rows(rows, width, percent, id_col, text_col).filter("_group IS NOT NULL")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "node", "row")
-    first = found.groupBy("_group").agg(F.min(order)["row"].alias("first"), F.count("*").alias("_n"))
-    first = cut_lineage(first.filter("_n > 1").drop("_n"), "first-of-groups")
-    dropped = cut_lineage(found.join(first, "_group").filter("row != first").select("row"), "near-duplicates")
+    with temporary_tables(docs.sparkSession) as keep:
+        found = grouped_rows(rows, width, percent, id_col, text_col).filter("_group IS NOT NULL")
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", "node", "row")
+        first = found.groupBy("_group").agg(F.min(order)["row"].alias("first"), F.count("*").alias("_n"))
+        first = cut_lineage(first.filter("_n > 1").drop("_n"), "first-of-groups")
+        dropped = keep(found.join(broadcast_within(first, F.lit(16)), "_group").filter("row != first").select("row"), "near-duplicates")
     return rows.join(broadcast_within(dropped, F.lit(16)), "row", "left_anti").select("doc.*")
 
 

@@ -8,7 +8,6 @@ probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.llm.common import unused
+
 FEATURE_BITS = 16
 SIZES = (2, 3)
 SAMPLE_DOCUMENTS = 6000
@@ -25,7 +26,6 @@ LANGUAGE_DOCUMENTS = 200
 NO_LANGUAGE = "und"
 PIECE = 1 << 20
 SCALE = 10.0
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_features(text: str) -> Iterator[np.ndarray]:
@@ -56,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language and its probability; ``und`` and 0 without a letter."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return NO_LANGUAGE, 0.0
         total, n = np.zeros(len(self.languages)), 0
         for grams in gram_features(text):
@@ -186,8 +186,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_lang", predict(F.col(text_col)))
-    return found.withColumns({"lang_pred": F.col("_lang.lang_pred"), "score": F.col("_lang.score")}).drop("_lang")
+    both = unused(docs, "_lang")
+    found = docs.withColumn(both, predict(F.col(text_col)))
+    return found.withColumns({"lang_pred": F.col(both)["lang_pred"], "score": F.col(both)["score"]}).drop(both)
 
 
 def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.common import BLANKS, ascii_lower
+from aerocast.llm.common import BLANKS, ascii_lower, unused
 from aerocast.session import cut_lineage
 
 MIN_DOCUMENTS = 10
@@ -36,7 +36,9 @@ def line_table(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     keys = F.transform(F.split(ascii_lower(F.col(text_col)), "\n", -1), lambda x: F.btrim(x, F.lit(BLANKS)))
     rows = (
         docs.filter(F.col(text_col).isNotNull())
-        .select(_identity(id_col, text_col).alias("doc"), F.posexplode(keys).alias("pos", "key"))
+        # A text is hashed here, once, and not for each of its lines.
+        .select(_identity(id_col, text_col).alias("doc"), keys.alias("keys"))
+        .select("doc", F.posexplode("keys").alias("pos", "key"))
         .filter(F.char_length("key") >= min_chars)
         .select(F.xxhash64("key").alias("hash"), "doc", "pos")
     )
@@ -81,16 +83,17 @@ def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "
     Rows that repeat both id and text count as one document.
     """
     bitmaps = drop_bitmaps(line_table(docs, text_col, id_col, min_chars), min_documents, keep_first)
-    bitmaps = bitmaps.select(F.col("doc").alias("_doc"), F.col("dropped").alias("_dropped"))
-    kept = F.filter("_lines", lambda _, i: ~is_dropped(F.col("_dropped"), i))
+    doc, dropped, all_lines, left = (unused(docs, c) for c in ("_doc", "_dropped", "_lines", "_kept"))
+    bitmaps = bitmaps.select(F.col("doc").alias(doc), F.col("dropped").alias(dropped))
+    kept = F.filter(all_lines, lambda _, i: ~is_dropped(F.col(dropped), i))
     return (
-        docs.withColumn("_doc", _identity(id_col, text_col))
-        .join(bitmaps, "_doc", "left")
-        .withColumn("_lines", lines(F.col(text_col)))
-        .withColumn("_kept", F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(kept))
-        .withColumns({"kept_text": F.array_join("_kept", "\n"), "n_lines": F.size("_lines").cast("long"),
-                      "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long")})
-        .drop("_doc", "_dropped", "_lines", "_kept")
+        docs.withColumn(doc, _identity(id_col, text_col))
+        .join(bitmaps, doc, "left")
+        .withColumn(all_lines, lines(F.col(text_col)))
+        .withColumn(left, F.when(F.col(dropped).isNull(), F.col(all_lines)).otherwise(kept))
+        .withColumns({"kept_text": F.array_join(left, "\n"), "n_lines": F.size(all_lines).cast("long"),
+                      "n_dropped": (F.size(all_lines) - F.size(left)).cast("long")})
+        .drop(doc, dropped, all_lines, left)
     )
 
 

@@ -215,7 +215,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             yield pa.RecordBatch.from_pylist([{"part": number, "file": f"{folder}/{name}", "n_tokens": writer.n,
                                                "n_documents": len(writer.ends)}])
 
-    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).repartitionByRange("id", "text")
+    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Spark draws a sample of the partitioning columns to the driver: the start of a text is enough to order by there.
+    ordered = ordered.repartitionByRange("id", F.substring("text", 1, 32))
     ordered = ordered.sortWithinPartitions("id", "text").select(F.spark_partition_id().alias("part"), "id", "text")
     files = cut_lineage(ordered.mapInArrow(write, "part long, file string, n_tokens long, n_documents long"), "token-file-list")
     # One row per file.

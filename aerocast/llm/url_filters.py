@@ -50,18 +50,30 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Edges ``a``, ``b`` between a page's url and the urls of its canonical link and its redirect.
+def resolve(page: Column, target: Column) -> Column:
+    """The full url of a link ``target`` on the page of url ``page``, which may be relative to it."""
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*([^?#]*/)", 1)
+    path = F.when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), target))
+    parts = F.split(F.regexp_extract(path, r"(?s)^[^?#]*", 0), "/", -1)
+    # "." stays in the folder and ".." leaves it; at the end of a path they name a folder themselves.
+    parts = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part))))
+    whole = F.concat(site, F.array_join(walked, "/"), F.regexp_extract(path, r"(?s)^[^?#]*(.*)$", 1))
+    return (F.when(F.regexp_like(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(page, "^[^:]*:", 0), target))
+            .when(F.regexp_like(target, F.lit("^[?#]")), F.concat(F.regexp_extract(page, r"(?s)^[^?#]*", 0), target)).otherwise(whole))
 
-    Targets without ``://`` are taken as paths on the page's host.
-    """
+
+def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Edges ``a``, ``b`` between a page's url and the urls of its canonical link and its redirect."""
     html, url = F.col(html_col), F.col(url_col)
     targets = F.array(F.regexp_extract(F.regexp_extract(html, LINK_TAG, 0), HREF, 1),
                       F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), REFRESH_URL, 1))
     linked = pages.filter(url.isNotNull() & F.regexp_like(html, F.lit("(?i)canonical|refresh"))).select(
         url.alias("a"), F.explode(targets).alias("b")).filter("b != ''")
-    site = F.regexp_extract("a", r"(?s)^.*?://[^/?#]*", 0)
-    return linked.select("a", F.when(F.contains("b", F.lit("://")), F.col("b")).otherwise(F.concat(site, "b")).alias("b"))
+    return linked.select("a", resolve(F.col("a"), F.replace("b", F.lit("&amp;"), F.lit("&"))).alias("b"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str, str]] = DEFAULT_RULES,

@@ -1,8 +1,9 @@
 """Web archives (WARC 1.1) as a Spark data source, ``format("warc")``.
 
 Writing: every task writes archives of its own, one gzip member a record; an index of the archives
-and of record starts within them is written when all tasks have succeeded. Reading: the index splits
-the archives into stretches of whole records. A record's headers are read first; filters on its type
+and of record starts within them is written when all tasks have succeeded, and appending adds an index.
+Reading: the indexes split the archives into stretches of whole records; a folder without any is read
+archive by archive. A record's headers are read first; filters on its type
 and headers are applied to them, and the payloads of other records are passed over undecoded.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import json
 import uuid
 import zlib
@@ -38,7 +40,7 @@ from pyspark.sql.types import StructType
 from aerocast.llm.files import open_folder
 from aerocast.session import cut_lineage, new_scratch_path
 
-INDEX = "_index.json"
+INDEX = "_index-"
 SPLIT_BYTES = 16 * 1024 * 1024
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
           "payload_bytes long, payload_digest string, payload string")
@@ -105,7 +107,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, inside = open_folder(self.path)
         system.create_dir(inside, recursive=True)
-        with system.open_output_stream(f"{inside}/{INDEX}") as out:
+        with system.open_output_stream(f"{inside}/{INDEX}{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps({m.archive: m.starts for m in messages if m and m.archive}).encode())
 
 
@@ -113,7 +115,7 @@ class WarcWriter(DataSourceArrowWriter):
 class Stretch(InputPartition):
     """Bytes ``start`` to ``end`` of an archive, which hold whole records; ``end`` None: to its end."""
 
-    archive: str
+    archive: str | None
     start: int
     end: int | None
 
@@ -137,12 +139,16 @@ class WarcReader(DataSourceReader):
         system, inside = open_folder(self.path)
         from pyarrow import fs
 
-        files = {f.base_name for f in system.get_file_info(fs.FileSelector(inside))}
-        if INDEX in files:
-            with system.open_input_stream(f"{inside}/{INDEX}") as index:
-                archives = json.loads(index.read())
-            return [Stretch(a, s, e) for a, starts in archives.items() for s, e in zip(starts, starts[1:])]
-        return [Stretch(a, 0, None) for a in sorted(files) if a.endswith((".warc", ".warc.gz"))]
+        files = sorted(f.base_name for f in system.get_file_info(fs.FileSelector(inside)))
+        archives = {a: [0, None] for a in files if a.endswith((".warc", ".warc.gz"))}
+        indexes = [f for f in files if f.startswith(INDEX)]
+        if indexes:
+            archives = {}
+        for name in indexes:
+            with system.open_input_stream(f"{inside}/{name}") as index:
+                archives |= json.loads(index.read())
+        found = [Stretch(a, s, e) for a, starts in archives.items() for s, e in zip(starts, starts[1:])]
+        return found or [Stretch(None, 0, 0)]  # Spark asks for one part at least
 
     def wanted(self, row: dict) -> bool:
         """Whether a record passes the filters, judged by its headers."""
@@ -157,11 +163,13 @@ class WarcReader(DataSourceReader):
         return all(map(holds, self.tests))
 
     def read(self, partition: Stretch) -> Iterator[tuple]:
+        if partition.archive is None:
+            return
         system, inside = open_folder(self.path)
         with system.open_input_file(f"{inside}/{partition.archive}") as file:
             file.seek(partition.start)
             packed = partition.archive.endswith(".gz")
-            stream = gzip.GzipFile(fileobj=_Window(file, partition.end)) if packed else file
+            stream = gzip.GzipFile(fileobj=_Window(file, partition.end)) if packed else io.BufferedReader(file)
             for row in read_records(stream, self.payload, self.wanted):
                 yield tuple(row[c] for c in COLUMNS)
 
