@@ -27,7 +27,7 @@ from aerocast.llm.common import broadcast_within
 from aerocast.llm.digests import EMPTY_SHA256, joined_sha256
 from aerocast.session import cut_lineage, temporary_tables
 
-WIDTH = 4096
+WIDTH = 512
 QUEUED = 1 << 18
 TOTALS = ["n_children", "n_leaves", "saved_tokens"]
 
