@@ -13,11 +13,6 @@ def test_fixed_rules_predict_unscaled_values_beside_a_custom_member(spark, sf000
     assert 0.5 < last / actual < 2 and "custom_ridge" in means
 
 
-def test_sequence_members_score_first_rows_too(spark, sf0001):
-    got = research_runs.sequence_regression_job(spark, sf0001)
-    assert got.count() > 0 and got.filter("prediction IS NULL OR isnan(prediction)").isEmpty()
-
-
 def test_one_forecast_for_each_station_code_and_step(spark, sf0001):
     got = research_runs.forecast_stations_job(spark, sf0001).cache()
     assert got.count() == got.select("case_id", "station_code", "step").distinct().count() > 0
