@@ -154,15 +154,14 @@ def daily_active_stations(readings: DataFrame, lg_k: int = DISTINCT_LG_K) -> Dat
     )
 
 
-def backtest_baseline(curated: DataFrame, last_n: int = 24, min_values: int = 12) -> DataFrame:
-    """Score the day-ahead baseline (mean of the last 24 values before midnight) per station.
+def readings_before_midnight(curated: DataFrame, last_n: int = 24) -> DataFrame:
+    """Per station and day with values: ``prior``, its last ``last_n`` values before that day's midnight, by time.
 
-    Work is split by station and day: each day keeps only its last 24 values (a top-k per group
-    that Spark limits before the shuffle), and a window over the small day table gathers the
-    previous 24 reading days, which always hold the last 24 values before the midnight. Actual
-    values are then joined to their day's forecast, so no step holds a whole station in one task.
+    Work is split by station and day: each day keeps only its last values (a top-k per group that
+    Spark limits before the shuffle), and a window over the small day table gathers those of the
+    previous ``last_n`` reading days, which always hold the last ``last_n`` values before midnight.
     """
-    v = curated.filter(F.col("pm10").isNotNull()).select("station_code", "timestamp", "pm10").withColumn("day", F.to_date("timestamp"))
+    v = curated.filter(F.col("pm10").isNotNull()).select("station_code", "timestamp", "pm10", F.to_date("timestamp").alias("day"))
     last_in_day = F.row_number().over(Window.partitionBy("station_code", "day").orderBy(F.col("timestamp").desc()))
     tails = (
         v.withColumn("_r", last_in_day).filter(F.col("_r") <= last_n)
@@ -171,13 +170,22 @@ def backtest_baseline(curated: DataFrame, last_n: int = 24, min_values: int = 12
     )
     days = Window.partitionBy("station_code").orderBy("day")
     prior = F.flatten(F.collect_list("tail").over(days.rowsBetween(-last_n, -1)))
-    prior_vals = F.transform(F.slice(prior, F.greatest(F.size(prior) - (last_n - 1), F.lit(1)), F.lit(last_n)), lambda e: e.pm10)
-    fc = tails.select(
-        "station_code", "day",
-        F.when(F.size(prior_vals) >= min_values,
-               F.aggregate(prior_vals, F.lit(0.0), lambda a, x: a + x) / F.size(prior_vals)).alias("forecast"),
-    ).filter(F.col("forecast").isNotNull())
-    err = v.join(fc, ["station_code", "day"]).select(
+    return tails.select("station_code", "day", F.slice(prior, F.greatest(F.size(prior) - (last_n - 1), F.lit(1)), F.lit(last_n)).alias("prior"))
+
+
+def baseline_of(prior: Column, min_values: int = 12) -> Column:
+    """The day-ahead baseline forecast: the mean of the values before midnight, if there are enough."""
+    return F.when(F.size(prior) >= min_values, F.aggregate(prior, F.lit(0.0), lambda a, x: a + x["pm10"]) / F.size(prior))
+
+
+def backtest_baseline(curated: DataFrame, last_n: int = 24, min_values: int = 12) -> DataFrame:
+    """Score the day-ahead baseline (mean of the last 24 values before midnight) per station.
+
+    Actual values are joined to their day's forecast, so no step holds a whole station in one task.
+    """
+    v = curated.filter(F.col("pm10").isNotNull()).select("station_code", "timestamp", "pm10").withColumn("day", F.to_date("timestamp"))
+    fc = readings_before_midnight(curated, last_n).select("station_code", "day", baseline_of(F.col("prior"), min_values).alias("forecast"))
+    err = v.join(fc.filter(F.col("forecast").isNotNull()), ["station_code", "day"]).select(
         "station_code", "day", F.abs(F.col("pm10") - F.col("forecast")).alias("ae")
     )
     return err.groupBy("station_code").agg(
