@@ -16,6 +16,7 @@ from aerocast.functions.timetext import parse_iso
 from aerocast.functions.weather_codes import serving_weather
 from aerocast.operators import series as S
 from aerocast.operators.asof import nearest_in_stream
+from aerocast.session import new_scratch_path
 from aerocast.sources import case_documents as cd
 from aerocast.tables import read_table
 
@@ -162,10 +163,14 @@ def cross_station_mean(cases: DataFrame) -> DataFrame:
     rows = cd.series_rows(cases).filter(F.col("pm10").isNotNull())
     per_ts = rows.groupBy("case_id", "ts").agg(
         F.avg("pm10").alias("pm10"),
-        F.count_distinct("station_pos").alias("stations"),
-        F.avg("latitude").alias("_lat"),
-        F.avg("longitude").alias("_lon"),
+        F.collect_set(F.struct("station_pos", "latitude", "longitude")).alias("_at"),  # the case's stations at most
     )
+
+    def mean(coordinate: str) -> F.Column:
+        known = F.filter(F.transform("_at", lambda s: s[coordinate]), lambda x: x.isNotNull())
+        return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, x: a + x) / F.size(known))
+
+    per_ts = per_ts.withColumns({"stations": F.size("_at").cast("long"), "_lat": mean("latitude"), "_lon": mean("longitude")})
     from pyspark.sql import Window
 
     w = Window.partitionBy("case_id")
@@ -387,7 +392,9 @@ def select_numeric_features_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_case_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cd.ingest(read_table(spark, data_dir, "case_documents"))
+    """Write the canonical tables of all cases and return the written history entries."""
+    paths = cd.write_ingested(read_table(spark, data_dir, "case_documents"), new_scratch_path(spark, "ingested-cases"))
+    return cd.history_entries(spark.read.parquet(paths["readings"]))
 
 
 def case_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:

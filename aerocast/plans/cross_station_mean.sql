@@ -12,9 +12,10 @@ rows AS (
                 THEN try_strptime(replace(h.timestamp, ' ', 'T'), '%Y-%m-%dT%H:%M:%S') END AS ts
     FROM ent
 ),
-p AS (SELECT case_id, ts, avg(pm10) AS pm10, count(DISTINCT station_pos) AS stations,
-             avg(latitude) AS lat, avg(longitude) AS lon
-      FROM rows WHERE ts IS NOT NULL AND pm10 IS NOT NULL GROUP BY ALL)
+per_station AS (SELECT case_id, ts, station_pos, sum(pm10) AS total, count(*) AS n, latitude, longitude
+                FROM rows WHERE ts IS NOT NULL AND pm10 IS NOT NULL GROUP BY ALL),
+p AS (SELECT case_id, ts, sum(total) / sum(n) AS pm10, count(*) AS stations, avg(latitude) AS lat, avg(longitude) AS lon
+      FROM per_station GROUP BY ALL)
 SELECT case_id, ts, 'AGGREGATED' AS station_code, pm10, stations,
        avg(lat) OVER (PARTITION BY case_id) AS latitude, avg(lon) OVER (PARTITION BY case_id) AS longitude
 FROM p

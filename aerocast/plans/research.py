@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.timetext import parse_iso
@@ -23,8 +23,9 @@ from aerocast.operators.metrics import grade, metric_columns
 from aerocast.operators.ranking import global_rank, split_by_rank
 from aerocast.operators.totals import attach_totals
 from aerocast.operators.scaling import apply_scaling, collect_stats, robust_stats, standard_stats
-from aerocast.session import cut_lineage
+from aerocast.session import cut_lineage, new_scratch_path
 from aerocast.sources import feature_export as fe
+from aerocast.sources.run_folders import Run
 from aerocast.tables import read_table
 
 SPLIT_RATIOS = (0.7, 0.15, 0.15)
@@ -266,7 +267,16 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(_rows(spark, data_dir))
+    """The written training table, with a record of how many cases gave rows and how many did not."""
+    rows, run = _rows(spark, data_dir), Run(spark, new_scratch_path(spark, "training-tables"))
+    written = Observation("training rows")
+    training_table(rows).observe(written, F.count("*").alias("rows")).write.parquet(run.path("table"))
+    if not written.get["rows"]:
+        raise ValueError("no case has a usable row to train on")
+    table = spark.read.parquet(run.path("table")).drop("run")
+    usable, cases = (df.agg(F.count_distinct("case_id")).first()[0] for df in (table, rows))
+    run.finish(rows=written.get["rows"], usable_cases=usable, failed_cases=cases - usable)
+    return table
 
 
 def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:

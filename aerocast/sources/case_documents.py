@@ -208,10 +208,9 @@ def flatten(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def ingest(docs: DataFrame) -> DataFrame:
-    """One row per history entry of the kept copies, with ``bad_time`` for unparsable text."""
-    r = readings(kept_cases(conform(docs)))
-    return r.select(
+def history_entries(readings_df: DataFrame) -> DataFrame:
+    """One row per history entry, with ``bad_time`` for unparsable text."""
+    return readings_df.select(
         "case_id",
         F.col("station_pos").cast("int").alias("station_pos"),
         "station_code",
@@ -222,6 +221,15 @@ def ingest(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_history_of(cases: DataFrame, station_pos: Column) -> DataFrame:
+    """The cases with the history of one station alone, so that later steps work on nothing else.
+
+    The others stay in their places, without history; all do where ``station_pos`` (0-based) is null.
+    """
+    chosen = F.transform("stations", lambda s, i: F.when(i == F.col("_chosen"), s).otherwise(s.withField("history", F.lit(None).cast(T.ArrayType(HISTORY_ENTRY)))))
+    return cases.withColumn("_chosen", station_pos).withColumn("stations", chosen).drop("_chosen")
+
+
 def write_ingested(docs: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the canonical tables (and a quarantine of unparsable entries) as Parquet folders."""
     tables = flatten(docs)

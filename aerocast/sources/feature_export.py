@@ -68,34 +68,33 @@ def valid_readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def _located(rows: DataFrame) -> DataFrame:
-    """Parsed rows partitioned by case, each with its station's first-row coordinates."""
-    p = parsed(rows).repartition("case_id")
-    first = Window.partitionBy("case_id", "station_code").orderBy("row_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    t = p.withColumn("_lon0", F.first("longitude").over(first)).withColumn("_lat0", F.first("latitude").over(first))
-    return t.withColumn("_usable", F.col("valid") & F.col("_lon0").isNotNull() & F.col("_lat0").isNotNull())
+def station_totals(rows: DataFrame) -> DataFrame:
+    """Per case and station: coordinates of its first row, size and mean of its valid readings, latest date of any row.
+
+    An aggregate, so tasks combine their rows before anything is shuffled.
+    """
+    first = F.min_by(F.struct("longitude", "latitude"), F.col("row_no"))
+    totals = parsed(rows).groupBy("case_id", "station_code").agg(
+        first.alias("f"), F.count_if("valid").alias("history_count"), F.avg(F.when(F.col("valid"), F.col("pm10"))).alias("history_mean"), F.max("ts").alias("latest"))
+    located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    return totals.select("case_id", "station_code", "f.*", "history_count", "history_mean", "latest").withColumn("usable", located & (F.col("history_count") > 0))
 
 
-def _targets_of(t: DataFrame) -> DataFrame:
-    loc = F.min(F.when(F.col("_usable"), F.struct(F.col("station_code"), F.col("_lon0").alias("lon"), F.col("_lat0").alias("lat"))))
-    g = t.groupBy("case_id").agg(F.max("ts").alias("_latest"), loc.alias("t"))
+def _targets_of(stations: DataFrame) -> DataFrame:
+    loc = F.min(F.when(F.col("usable"), F.struct("station_code", "longitude", "latitude")))
+    g = stations.groupBy("case_id").agg(F.max("latest").alias("_latest"), loc.alias("t"))
     start = F.timestamp_add("HOUR", F.lit(TARGET_OFFSET_HOURS), F.col("_latest"))
     return g.select(
         "case_id",
         format_ts(start, SECONDS_FORMAT).alias("prediction_start_time"),
-        F.col("t.lon").alias("target_longitude"),
-        F.col("t.lat").alias("target_latitude"),
+        F.col("t.longitude").alias("target_longitude"),
+        F.col("t.latitude").alias("target_latitude"),
     )
 
 
 def derive_targets(rows: DataFrame) -> DataFrame:
-    """Per case: latest parsable date of any row + 24 h, at the valid station with the smallest code.
-
-    Rows are partitioned by case once; the station's first row (a window per case and station) and
-    the per-case aggregate both reuse that partitioning, so the export is scanned and shuffled once.
-    """
-    return _targets_of(_located(rows))
+    """Per case: latest parsable date of any row + 24 h, at the valid station with the smallest code."""
+    return _targets_of(station_totals(rows))
 
 
 def limit_cases(rows: DataFrame, n: int = DEFAULT_CASE_LIMIT) -> DataFrame:
@@ -138,17 +137,9 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 
 
 def feature_cases(rows: DataFrame) -> DataFrame:
-    """Per kept case and station: history size and mean, and the case's derived target.
-
-    Station statistics and case targets are both aggregated from one case-partitioned pass, and
-    joined on ``case_id`` without another exchange.
-    """
-    t = _located(rows)
-    per_station = t.filter("_usable").groupBy("case_id", "station_code").agg(
-        F.first("_lon0").alias("longitude"), F.first("_lat0").alias("latitude"),
-        F.count("*").alias("history_count"), F.avg("pm10").alias("history_mean"),
-    )
-    return per_station.join(_targets_of(t), "case_id").select(
+    """Per kept case and station: history size and mean, and the case's derived target."""
+    stations = station_totals(rows)
+    return stations.filter("usable").join(_targets_of(stations), "case_id").select(
         "case_id", "station_code", "longitude", "latitude", "history_count", "history_mean",
         "prediction_start_time", "target_longitude", "target_latitude",
     )

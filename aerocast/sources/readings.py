@@ -8,14 +8,19 @@ a window on small pre-aggregated tables, so the hot station never lands in a sin
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.calendar import season
 from aerocast.functions.timetext import hours_between
+from aerocast.session import cut_lineage, new_scratch_path
 from aerocast.tables import read_table
 
 READING_COLUMNS = ("station_code", "timestamp", "pm10", "source_file", "row_no", "loaded_at")
+VERSION = ("station_code", "timestamp", "pm10", "loaded_at", "source_file")
+VERSION_SCHEMA = "station_code string, timestamp timestamp_ntz, pm10 double, loaded_at timestamp_ntz, source_file string"
+MONTH_FILES = 2
 LATE_AFTER_HOURS = 24
 COVERAGE_HOURS = 18
 RANK_ACCURACY = 10_000  # percentile_approx relative rank error 1/10,000
@@ -38,29 +43,6 @@ def _with_registration(readings: DataFrame, registry: DataFrame) -> DataFrame:
     return readings.join(codes, "station_code", "left").withColumn("_registered", F.coalesce("_registered", F.lit(False)))
 
 
-def quarantine_counts(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Rows per delivery file and first failing check (``ok`` when all pass).
-
-    Identical rows are collapsed first (a partial aggregation), so of k identical passing rows one
-    is ``ok`` and k-1 are ``repeated_row`` without numbering rows one by one.
-    """
-    distinct_rows = readings.groupBy(*READING_COLUMNS).agg(F.count("*").alias("_k"))
-    r = _with_registration(distinct_rows, registry).withColumn("_reason", _row_reason(F.col("_registered")))
-    expanded = r.select(
-        "source_file",
-        F.explode(
-            F.when(
-                F.col("_reason").isNull(),
-                F.array(
-                    F.struct(F.lit("ok").alias("reason"), F.lit(1).cast("long").alias("n")),
-                    F.struct(F.lit("repeated_row").alias("reason"), (F.col("_k") - 1).alias("n")),
-                ),
-            ).otherwise(F.array(F.struct(F.col("_reason").alias("reason"), F.col("_k").alias("n"))))
-        ).alias("e"),
-    ).filter(F.col("e.n") > 0)
-    return expanded.groupBy("source_file", F.col("e.reason").alias("reason")).agg(F.sum("e.n").cast("long").alias("rows"))
-
-
 def quarantine_split(readings: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Row-level split into (clean rows, quarantined rows with ``reason``)."""
     r = _with_registration(readings, registry)
@@ -104,6 +86,43 @@ def upsert_merge(readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_into(readings: DataFrame, folder: str) -> int:
+    """Merge readings into the curated table below ``folder``; returns how many months changed.
+
+    Both tables there are partitioned by month: ``versions`` has every distinct version of a reading
+    and ``current`` one row per station and time. Only months with unseen versions are rewritten,
+    which updates changed keys and inserts new ones; merging the same readings again writes nothing.
+    A merge that fails halfway can simply be repeated, as its versions are recorded last.
+    """
+    spark = readings.sparkSession
+    month = F.date_format("timestamp", "yyyy-MM").alias("month")
+    arrived = readings.filter(F.col("timestamp").isNotNull()).select(*VERSION, month).distinct()
+    try:
+        known = spark.read.schema(f"{VERSION_SCHEMA}, month string").parquet(f"{folder}/versions")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    if known is not None:
+        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"k.{c}")) for c in (*VERSION, "month")]
+        arrived = arrived.alias("a").join(known.alias("k"), same, "left_anti")
+    new = cut_lineage(arrived, "new-versions")
+    months = [r["month"] for r in new.select("month").distinct().collect()]
+    if months:
+        versions = new if known is None else new.unionByName(known.filter(F.col("month").isin(months)))
+        current = upsert_merge(versions).withColumn("month", month)
+        # A few tasks a month, whichever station is the busiest.
+        spread = current.repartition("month", F.pmod(F.xxhash64("station_code", "timestamp"), F.lit(MONTH_FILES)))
+        spread.write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/current")
+        new.write.partitionBy("month").mode("append").parquet(f"{folder}/versions")
+    return len(months)
+
+
+def curated_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table that ``merge_into`` keeps below ``folder``."""
+    return spark.read.schema(f"{VERSION_SCHEMA}, versions long, month string").parquet(f"{folder}/current").select(*VERSION, "versions")
+
+
 def late_report(readings: DataFrame) -> DataFrame:
     """Per delivery file: timed rows, rows later than 24 h, largest delay and rows without time."""
     timed = F.col("timestamp").isNotNull()
@@ -226,11 +245,18 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_counts(_readings(spark, data_dir), read_table(spark, data_dir, "station_registry"))
+    """Write clean and quarantined rows to two tables and count what was written, per delivery file."""
+    paths = write_quarantine(_readings(spark, data_dir), read_table(spark, data_dir, "station_registry"), new_scratch_path(spark, "quarantine"))
+    clean = spark.read.parquet(paths["curated"]).select("source_file", F.lit("ok").alias("reason"))
+    rows = clean.unionByName(spark.read.parquet(paths["quarantine"]).select("source_file", "reason"))
+    return rows.groupBy("source_file", "reason").agg(F.count("*").alias("rows"))
 
 
 def readings_upsert_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_merge(_readings(spark, data_dir))
+    """Merge all delivered readings into a new curated table and return it."""
+    folder = new_scratch_path(spark, "curated-readings")
+    merge_into(_readings(spark, data_dir), folder)
+    return curated_table(spark, folder)
 
 
 def late_readings_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
