@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.llm.common import broadcast_within
@@ -22,8 +22,9 @@ from aerocast.llm.components import connected_components
 from aerocast.llm.shingles import set_id, shingle_set, signatures
 from aerocast.session import cut_lineage, temporary_tables
 
-GROUP_SIZE = 512
-COLUMNS_AT_ONCE = 8192
+GROUP_SIZE = 1024
+COLUMNS_AT_ONCE = 4096
+ROWS_AT_ONCE = 256
 WIDTH, PERCENT = 5, 80
 
 
@@ -45,22 +46,36 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` (``row``, ``doc_id``, ``text``): ``row``, ``doc_id``, ``n_shingles``, ``node`` (null without words) and its ``signatures``."""
+    """Per row of ``docs`` (``row``, ``doc_id``, ``text``): ``row``, ``doc_id``, ``n_shingles`` and ``node`` (null without words)."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, marks = [], [], []
-            for text in _texts(batch.column(2)):
-                s = shingle_set(text, width)
-                sizes.append(len(s))
-                nodes.append(set_id(s) if len(s) else None)
-                marks.append(signatures(s, percent))
-            ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
-            flat = np.concatenate(marks) if marks else np.zeros(0, np.uint64)
+            sets = [(len(s), set_id(s) if len(s) else None) for s in (shingle_set(text, width) for text in _texts(batch.column(2)))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, _signed(flat))],
-                ["row", "doc_id", "n_shingles", "node", "signatures"])
+                [*batch.columns[:2], pa.array([n for n, _ in sets], pa.int64()), pa.array([node for _, node in sets], pa.int64())],
+                ["row", "doc_id", "n_shingles", "node"])
+
+    return docs.select("row", "doc_id", "text").mapInArrow(build, "row long, doc_id long, n_shingles long, node long")
+
+
+def signature_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``signature`` and ``node`` for each signature of each text; equal sets met by one task count once.
+
+    There are hundreds a text, so they go straight on and are not written.
+    """
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            marks, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for text in _texts(batch.column(0)):
+                s = shingle_set(text, width)
+                node = set_id(s) if len(s) else None
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    marks.append(signatures(s, percent))
+                    nodes.append(np.full(len(marks[-1]), node, np.int64))
+            yield pa.RecordBatch.from_arrays([_signed(np.concatenate(marks)), pa.array(np.concatenate(nodes))], ["signature", "node"])
 
-    return docs.select("row", "doc_id", "text").mapInArrow(build, "row long, doc_id long, n_shingles long, node long, signatures array<long>")
+    return docs.select("text").mapInArrow(build, "signature long, node long")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +112,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(np.array([[head, 0]]), [before])
 
 
-def shared_signatures(table: DataFrame) -> DataFrame:
+def shared_signatures(rows: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all nodes with a common signature."""
-    rows = table.filter("node IS NOT NULL").select(F.explode("signatures").alias("signature"), "node")
     rows = rows.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
     found = cut_lineage(rows.mapInArrow(_shared, "a long, b long, signature long"), "shared-signatures")
     cut = found.filter("signature IS NOT NULL").select("a", "signature")  # two rows a task
@@ -142,9 +156,11 @@ def compare(shingles: list[np.ndarray], side: np.ndarray, percent: int) -> tuple
         part = np.zeros((len(left), int(token[j - 1]) - at + 1), np.float32)
         part[owner[i:j], token[i:j] - at] = 1
         common += part @ part.T
-    common = common.astype(np.int64)
-    both = sizes[left][:, None] + sizes[left][None, :]
-    links = common * 100 >= percent * (both - common)
+    links, size = np.zeros(common.shape, bool), sizes[left]
+    parts = [slice(at, at + ROWS_AT_ONCE) for at in range(0, len(left), ROWS_AT_ONCE)]
+    for some in parts:
+        both = common[some].astype(np.int64)
+        links[some] = both * 100 >= percent * (size[some, None] + size - both)
     np.fill_diagonal(links, False)
     if two:
         links &= side[left][:, None] != side[left][None, :]
@@ -152,7 +168,7 @@ def compare(shingles: list[np.ndarray], side: np.ndarray, percent: int) -> tuple
     label, before = np.arange(len(left)), None
     while before is None or (label != before).any():
         before = label
-        label = np.minimum(label, np.where(links, label[None, :], len(left)).min(axis=1))
+        label = np.minimum(label, np.concatenate([np.where(links[some], label, len(left)).min(axis=1) for some in parts]))
     reach[left] = left[label]
     return counts, reach
 
@@ -190,8 +206,8 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
     The family is one group here, and its union holds the shingles of at least two members.
     """
     rows = sets.select("family", "node", F.explode("tokens").alias("token"))
-    union = rows.groupBy("family", "token").agg(F.count("*").alias("n")).filter("n > 1").select("family", "token")
-    common = rows.join(cut_lineage(union, "family-unions"), ["family", "token"]).groupBy("node").agg(F.count("*").alias("common"))
+    holders = F.count("*").over(Window.partitionBy("family", "token"))
+    common = rows.withColumn("holders", holders).filter("holders > 1").groupBy("node").agg(F.count("*").alias("common"))
     # A link needs percent/(100+percent) of both sizes in common, and a partner of percent/100 of the size.
     size = F.size("tokens")
     enough = F.col("common") * (100 + percent) >= percent * (size + F.ceil(size * percent / 100))
@@ -222,7 +238,7 @@ def pairs_of_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame
 
 def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links between nodes: ``a``, ``b`` (a node it reaches) and ``n_links`` found in one pair of groups."""
-    families = cut_lineage(connected_components(shared_signatures(table)), "families")
+    families = cut_lineage(connected_components(shared_signatures(signature_table(docs, width, percent))), "families")
     members = table.select("row", "node").join(broadcast_within(families, F.lit(16)), "node").groupBy("component", "node").agg(F.min("row").alias("row"))
     members = cut_lineage(members.withColumnRenamed("component", "family"), "family-members")
     small = members.groupBy("family").agg((F.count("*") <= group_size).alias("small"))
@@ -257,7 +273,7 @@ def grouped_rows(rows: DataFrame, width: int, percent: int, id_col: str, text_co
     groups = connected_components(links).select("node", F.col("component").alias("_group"))
     per_node = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     found = cut_lineage(per_node.join(groups, "node", "full"), "linked-nodes")
-    found = table.drop("signatures").join(broadcast_within(found, F.lit(24)), "node", "left").withColumn("_group", F.coalesce("_group", "node"))
+    found = table.join(broadcast_within(found, F.lit(24)), "node", "left").withColumn("_group", F.coalesce("_group", "node"))
     return cut_lineage(found, "grouped-documents")
 
 
