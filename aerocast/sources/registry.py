@@ -2,7 +2,7 @@
 
 Codes are compared as exact text (case and trailing spaces matter). When a code is listed more
 than once, the row with the smallest ``registry_row`` is the official one. The resolved registry
-is a bounded dimension (one row per station), broadcast behind a size check when joined.
+is a small dimension (one row per station); Spark chooses its joins by its measured size.
 """
 
 from __future__ import annotations
