@@ -22,7 +22,7 @@ from aerocast.llm.components import connected_components
 from aerocast.llm.shingles import set_id, shingle_set, signatures
 from aerocast.session import cut_lineage, temporary_tables
 
-GROUP_SIZE = 1024
+GROUP_SIZE = 512
 COLUMNS_AT_ONCE = 4096
 ROWS_AT_ONCE = 256
 WIDTH, PERCENT = 5, 80
