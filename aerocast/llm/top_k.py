@@ -1,10 +1,11 @@
 """Exact top-k inner-product search without random access.
 
-Per dimension, a block of candidates is a list sorted by component. The lists are read from their
-best end, a stretch at a time. What has been read bounds every candidate's score from below and
-above; reading stops once no other candidate's upper bound reaches the k-th best lower bound. Only
-the candidates left then get their final score. Blocks of queries meet blocks of candidates, so the
-work is spread over all tasks and each holds one pair of blocks.
+Per dimension, a block of candidates is a list sorted by component. The lists are read from both
+ends towards the middle, a stretch at a time, and each entry is added to its candidate's running
+score. Unread components lie between the last entries read, which bounds every score from below and
+above. A query stops reading once only few candidates can still reach its k-th best lower bound;
+these get their final score. Blocks of queries meet blocks of candidates, so the work is spread over
+all tasks and each holds one pair of blocks.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from aerocast.session import cut_lineage
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 256, 4096
-# Shares of the sorted lists read before each look at the bounds.
-DEPTHS = (0.35, 0.6)
+# Every vector is copied once for each block of the other side.
+QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 4096
+# Queries of a block that read the lists side by side.
+QUERIES_AT_ONCE = 256
 
 
 def whole_components(vector: Column, scale: float = 1024.0) -> Column:
@@ -37,33 +39,60 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return np.array([np.pad(np.asarray(v, dtype=np.int64), (0, width - len(v))) for v in vectors])
 
 
+class SortedLists:
+    """One list per dimension of ``candidates``, sorted by component."""
+
+    def __init__(self, candidates: np.ndarray):
+        self.rows = np.argsort(candidates, axis=0, kind="stable")
+        self.values = np.take_along_axis(candidates, self.rows, axis=0).astype(np.float64)
+
+    def contenders(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which candidates (rows) may be among the ``k`` best of which query (columns), and the entries read per list.
+
+        Pairs marked in ``own`` are left out.
+        """
+        n = len(self.rows)
+        keep, read = ~own, np.zeros(len(queries), dtype=int)
+        if n <= 2 * k:
+            return keep, read
+        asking, q, score = np.arange(len(queries)), queries.astype(np.float64), np.zeros(own.shape)
+        unread = np.ones(self.rows.shape)
+        low, high = 0, n
+        while low < high and len(asking):
+            # Half of what is left of each list, from both ends.
+            step = (high - low + 3) // 4
+            now = np.r_[low:low + step, max(low + step, high - step):high]
+            low, high = low + step, max(low + step, high - step)
+            entries = np.zeros(self.rows.shape)
+            np.put_along_axis(entries, self.rows[now], self.values[now], axis=0)
+            np.put_along_axis(unread, self.rows[now], 0.0, axis=0)
+            score += entries @ q.T
+            # An unread component differs from the middle of the last entries by at most half their distance.
+            least, most = self.values[low - 1], self.values[min(high, n - 1)]
+            guess = score + unread @ (q * (least + most) / 2).T
+            error = unread @ (np.abs(q) * (most - least) / 2).T
+            lower = np.where(own[:, asking], -np.inf, guess - error)
+            floor = np.partition(lower, n - k, axis=0)[n - k]
+            # The margin covers the rounding of sums of doubles.
+            margin = 1e-12 * np.abs(q) @ np.maximum(np.abs(self.values[0]), np.abs(self.values[-1]))
+            left = (guess + error >= floor - margin) & ~own[:, asking]
+            keep[:, asking], read[asking] = left, n - (high - low)
+            more = left.sum(axis=0) > 2 * k
+            asking, q, score = asking[more], q[more], score[:, more]
+        return keep, read
+
+
 def block_top_k(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
     """(query id, id, score) of the ``k`` best ``candidates`` of each query but itself; ties to smaller ids."""
-    n = len(candidates)
-    q, x = queries.astype(np.float64), candidates.astype(np.float64)
-    # A positive weight reads a list from its largest component, a negative one from its smallest.
-    up, down = np.maximum(q, 0).T, np.minimum(q, 0).T
-    lists = np.sort(x, axis=0)
-    own = ids[:, None] == query_ids[None, :]
-    keep = np.ones((n, len(q)), dtype=bool)
-    for depth in DEPTHS if n > 8 * k else ():
-        read = int(n * depth)
-        high, low = lists[n - 1 - read], lists[read]  # the next entries from both ends
-        upper = np.maximum(x, high) @ up + np.minimum(x, low) @ down
-        lower = np.where(x >= high, x, lists[0]) @ up + np.where(x <= low, x, lists[-1]) @ down
-        lower[own] = -np.inf
-        floor = np.partition(lower, n - k, axis=0)[n - k]
-        # Bounds are sums of doubles; the margin covers their rounding.
-        keep = upper >= floor - 1e-9 * np.abs(floor) - 1e-6
-        if keep.sum() <= 4 * k * len(q):
-            break
-    keep &= ~own
-    found = []
-    for j, query in enumerate(queries):
-        left = np.flatnonzero(keep[:, j])
-        scores = candidates[left] @ query
-        best = np.lexsort((ids[left], -scores))[:k]
-        found += zip([query_ids[j]] * len(best), ids[left][best], scores[best])
+    lists, found = SortedLists(candidates), []
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some, some_ids = queries[start:start + QUERIES_AT_ONCE], query_ids[start:start + QUERIES_AT_ONCE]
+        keep, _ = lists.contenders(some, ids[:, None] == some_ids[None, :], k)
+        for j, query in enumerate(some):
+            left = np.flatnonzero(keep[:, j])
+            scores = candidates[left] @ query
+            best = np.lexsort((ids[left], -scores))[:k]
+            found += zip([some_ids[j]] * len(best), ids[left][best], scores[best])
     return found
 
 

@@ -160,6 +160,17 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_lists_are_read_only_until_outsiders_are_ruled_out():
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-100, 100, (2000, 8))
+    queries, ids = vectors[:40], np.arange(2000)
+    own = ids[:, None] == ids[None, :40]
+    keep, read = top_k.SortedLists(vectors).contenders(queries, own, 10)
+    scores = np.where(own, -np.inf, vectors @ queries.T)
+    assert (keep | (scores < np.sort(scores, axis=0)[-10])).all() and not keep[own].any()
+    assert keep.sum(axis=0).max() <= 20 and read.max() < 2000
+
+
 def test_url_rules_and_aliases(spark):
     rows = [(1, "http://a.org/x"), (2, "http://b.org/"), (3, "https://Sub.Example.com/en/1?q#f"), (4, None), (5, "no scheme"),
             (6, "http://www.example.com/en/"), (7, "http://c.org")]
