@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source gets a share of all words. A source whose target is r times its size is taken
-floor(r) times as a whole; the rest of the target is a sample without replacement. Its documents
-are ranked by their random odds divided by their inclusion odds, and taken in that order up to the
-rest in words. The cut in that order is found by counting words in ever finer ranges of the rank,
-so no source is ever sorted or gathered in one task.
+floor(r) times as a whole; the rest of the target is a sample without replacement. In it, longer
+documents are more likely than short ones, as they hold more connected text: the probability of
+inclusion grows with the logarithm of a document's length, up to 1. Documents are ranked by their
+random odds divided by their inclusion odds, and taken in that order up to the rest in words. The
+cut in that order is found by counting words in ever finer ranges of the rank, so no source is ever
+sorted or gathered in one task.
 """
 
 from __future__ import annotations
@@ -56,10 +58,32 @@ def source_targets(weighted: DataFrame, max_repeats: float = MAX_REPEATS) -> Dat
     return weighted.withColumn("target", F.least(most, F.col("weight") * F.lit(level)))
 
 
-def _random_rank(share: Column, draw: Column) -> Column:
+def _length_class(text: Column) -> Column:
+    # Binary digits of the number of characters: one more for twice the length.
+    return F.length(F.bin(F.coalesce(F.char_length(text), F.lit(0)))).cast("long")
+
+
+def inclusion_levels(classes: DataFrame) -> DataFrame:
+    """Per source, the ``level`` at which its sample is expected to hold ``rest`` words.
+
+    ``classes`` has a row per source and length class: ``source_no``, ``rest``, ``length`` and
+    ``size`` (words). A document is included with probability ``level * length``, at most 1.
+    """
+    longest_first = Window.partitionBy("source_no").orderBy(F.desc("length"))
+    upto = F.sum("size").over(longest_first)
+    weighted = F.col("length") * F.col("size")
+    # Longer classes are taken in full; this one and the shorter ones share what is then left.
+    shared = F.sum(weighted).over(Window.partitionBy("source_no").orderBy("length"))
+    found = classes.withColumns({"left": F.col("rest") - upto + F.col("size"), "shared": shared})
+    fits = found.filter("shared > 0 AND left * length <= shared")
+    return fits.groupBy("source_no").agg(F.max_by(F.col("left") / F.col("shared"), "length").alias("level"))
+
+
+def _random_rank(level: Column, length: Column, draw: Column) -> Column:
     # Random odds over inclusion odds, q, as the whole part of 2^48 q / (1 + q).
-    q = (draw / (1 - draw)) / (share / (1 - share))
-    return F.least(F.floor(q / (1 + q) * F.lit(float(2**RANK_BITS))), F.lit(2**RANK_BITS - 1)).cast("long")
+    p = F.least(F.lit(1.0), level * length)
+    out, into = draw * (1 - p), (1 - draw) * p
+    return F.least(F.floor(out / (out + into) * F.lit(float(2**RANK_BITS))), F.lit(2**RANK_BITS - 1)).cast("long")
 
 
 def _cuts(ranked: DataFrame, plan: DataFrame) -> DataFrame:
@@ -93,7 +117,7 @@ def _source_no(source_col: str) -> Column:
 
 def plan_mix(sized: DataFrame, weights: Callable[[DataFrame], DataFrame] = cyclic_weights,
              max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Targets and cuts per source, from a written table of ``source``, ``size`` (words) and ``draw``.
+    """Targets, levels and cuts per source, from the written table of :func:`document_sizes`.
 
     ``weights`` adds the column ``weight`` to a table of ``source`` and ``source_size``. A null
     source is a source of its own.
@@ -103,24 +127,26 @@ def plan_mix(sized: DataFrame, weights: Callable[[DataFrame], DataFrame] = cycli
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = plan.withColumns({"source_no": _source_no("source"), "whole": F.floor(ratio).cast("int"), "share": ratio - F.floor(ratio)})
     plan = cut_lineage(plan.withColumn("rest", F.round(F.col("share") * F.col("source_size")).cast("long")), "mix-plan")
-    ranked = sized.withColumn("source_no", _source_no("source")).join(
-        plan.filter("share > 0").select("source_no", "share"), "source_no")
-    ranked = ranked.select("source_no", "size", _random_rank(F.col("share"), F.col("draw")).alias("rank"))
-    return cut_lineage(_cuts(ranked, plan).select("source_no", "source_size", "target", "whole", "share", "cut"), "mix-cuts")
+    numbered = sized.withColumn("source_no", _source_no("source")).join(plan.filter("rest > 0").select("source_no", "rest"), "source_no")
+    levels = inclusion_levels(numbered.groupBy("source_no", "rest", "length").agg(F.sum("size").alias("size")))
+    plan = cut_lineage(plan.join(levels, "source_no", "left"), "mix-levels")
+    ranked = numbered.join(plan.select("source_no", "level"), "source_no").select(
+        "source_no", "size", _random_rank(F.col("level"), F.col("length"), F.col("draw")).alias("rank"))
+    return cut_lineage(_cuts(ranked, plan).select("source_no", "source_size", "target", "whole", "level", "cut"), "mix-cuts")
 
 
-def copies(draw: Column) -> Column:
+def copies(length: Column, draw: Column) -> Column:
     """How often the mix takes a document, beside the columns of its source's plan."""
-    sampled = F.when(F.col("share") > 0, _random_rank(F.col("share"), draw) < F.col("cut")).otherwise(False)
+    sampled = F.when(F.col("level").isNotNull(), _random_rank(F.col("level"), length, draw) < F.col("cut")).otherwise(False)
     return F.col("whole") + sampled.cast("int")
 
 
 def document_sizes(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source") -> DataFrame:
-    """A written table of ``doc_id``, ``source``, ``size`` (words) and ``draw``, one row per document."""
+    """A written table of ``doc_id``, ``source``, ``size`` (words), ``length`` (class) and ``draw``, one row per document."""
     return cut_lineage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                   word_count(F.col(text_col)).alias("size"), _draw(id_col, text_col, seed).alias("draw")),
-                       "document-sizes")
+                                   word_count(F.col(text_col)).alias("size"), _length_class(F.col(text_col)).alias("length"),
+                                   _draw(id_col, text_col, seed).alias("draw")), "document-sizes")
 
 
 def mix_documents(docs: DataFrame, weights: Callable[[DataFrame], DataFrame] = cyclic_weights, max_repeats: float = MAX_REPEATS,
@@ -133,10 +159,10 @@ def mix_documents(docs: DataFrame, weights: Callable[[DataFrame], DataFrame] = c
     plan = plan_mix(document_sizes(docs, seed, id_col, text_col, source_col), weights, max_repeats)
     renamed = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in plan.columns])
     named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), _draw(id_col, text_col, seed).alias("_draw"),
-                        _source_no(source_col).alias("_mix_source_no"))
+                        _length_class(F.col(text_col)).alias("_length"), _source_no(source_col).alias("_mix_source_no"))
     taken = named.join(renamed, "_mix_source_no").select(
-        "_doc", "_draw", *[F.col(f"_mix_{c}").alias(c) for c in ("whole", "share", "cut")])
-    times = taken.select("_doc", copies(F.col("_draw")).alias("_times")).filter("_times > 0")
+        "_doc", "_length", "_draw", *[F.col(f"_mix_{c}").alias(c) for c in ("whole", "level", "cut")])
+    times = taken.select("_doc", copies(F.col("_length"), F.col("_draw")).alias("_times")).filter("_times > 0")
     return times.select("_doc", F.explode(F.sequence(F.lit(1), "_times"))).select("_doc.*")
 
 
@@ -144,5 +170,5 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that a mix of all sources takes, repeats counted."""
     sized = document_sizes(spark.read.parquet(f"{data_dir}/documents.parquet"))
     planned = sized.withColumn("source_no", _source_no("source")).join(plan_mix(sized), "source_no")
-    taken = (copies(F.col("draw")) * F.col("size")).cast("long")
+    taken = (copies(F.col("length"), F.col("draw")) * F.col("size")).cast("long")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"))

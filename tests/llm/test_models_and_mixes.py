@@ -28,6 +28,30 @@ def test_mix_meets_targets_and_repeats_itself(spark, sf001):
     assert words == first.agg(F.sum("taken")).first()[0]
 
 
+def test_inclusion_levels_fill_the_rest(spark):
+    classes = {1: {2: 100, 5: 40, 9: 60}, 2: {3: 50, 10: 500}, 3: {1: 0, 4: 7}}
+    rests = {1: 150, 2: 20, 3: 7}
+    rows = [(s, rests[s], length, size) for s, sizes in classes.items() for length, size in sizes.items()]
+    found = mixing.inclusion_levels(spark.createDataFrame(rows, "source_no long, rest long, length long, size long")).collect()
+    assert len(found) == 3
+    for r in found:
+        expected = sum(min(1.0, r.level * length) * size for length, size in classes[r.source_no].items())
+        assert abs(expected - rests[r.source_no]) < 1e-6
+
+
+def test_longer_documents_are_likelier_in_a_sample(spark):
+    # Made-up texts: 3000 short and 3000 long ones, half of whose words the mix takes.
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x").alias("source"), F.when(
+        F.col("id") < 3000, F.lit("a b")).otherwise(F.repeat(F.lit("word "), F.lit(50))).alias("text"))
+    sized = mixing.document_sizes(docs)
+    plan = mixing.plan_mix(sized, max_repeats=0.5)
+    taken = sized.crossJoin(plan.select("level", "cut", "whole")).groupBy("length").agg(
+        F.avg(mixing.copies(F.col("length"), F.col("draw"))).alias("share"), F.first("level").alias("level"))
+    rows = taken.collect()
+    assert len(rows) == 2 and all(abs(r.share - min(1.0, r.level * r.length)) < 0.04 for r in rows)
+    assert max(rows, key=lambda r: r.length).share > 2 * min(rows, key=lambda r: r.length).share
+
+
 def test_null_sources_and_texts_are_mixed(spark):
     rows = [(1, None, None), (2, "a b", None), (3, "a b c", "x"), (None, "a", "x"), (3, "a b c", "x")]
     out = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
