@@ -36,12 +36,17 @@ def standard_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, features: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per feature the interpolated quantiles ``q``, at 0-based positions share*(n-1) of its non-null values.
+    """Per feature the interpolated quantiles ``q``, at 0-based positions share*(n-1) of its non-null values."""
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features]))).select("col.*")
+    return quantiles_by_feature(values, shares)
+
+
+def quantiles_by_feature(values: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Interpolated quantiles ``q`` of ``x`` for each key ``feature``, nulls left out.
 
     A sketch gives each quantile a narrow range of values that must hold it. Values below the range
     are only counted, and just the distinct values inside it are put in order.
     """
-    values = df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features]))).select("col.*")
     values = values.filter("x IS NOT NULL")
     margin = 3.0 / APPROX_ACCURACY
     edges = [min(1.0, max(0.0, s + d)) for s in shares for d in (-margin, margin)]

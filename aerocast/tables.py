@@ -12,6 +12,7 @@ TABLES = (
     "case_configs",
     "case_documents",
     "feature_rows",
+    "station_sensors",
 )
 
 

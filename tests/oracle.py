@@ -6,7 +6,7 @@ import os
 import duckdb
 
 TABLES = ("station_registry", "pm10_wide", "pm10_readings", "weather_reports", "case_configs",
-          "case_documents", "feature_rows")
+          "case_documents", "feature_rows", "station_sensors")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

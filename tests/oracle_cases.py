@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-from aerocast.plans import case_builders, case_series, monitoring, research, serving
+from aerocast.plans import case_builders, case_series, monitoring, research, sensors, serving
 from aerocast.sources import feature_export, readings, registry, weather, workbooks
 from aerocast.sources import configs
 from aerocast.plans import splits
@@ -73,6 +73,7 @@ CHECKS = {
     "grade_r2": (research.grade_r2_job, "aerocast.plans"),
     "station_outage_report": (monitoring.station_outage_report_job, "aerocast.plans"),
     "pm10_limit_exceedances": (monitoring.pm10_limit_exceedances_job, "aerocast.plans"),
+    "sensor_performance_report": (sensors.sensor_performance_report_job, "aerocast.plans"),
     "case_history_gaps": (monitoring.case_history_gaps_job, "aerocast.plans"),
     "standard_scale": (lambda spark, d: research.standard_scale_job(spark, d).join(SCALE_FEATURES(spark), "feature"), "aerocast.plans"),
     "robust_scale": (lambda spark, d: research.robust_scale_job(spark, d).join(SCALE_FEATURES(spark), "feature"), "aerocast.plans"),
