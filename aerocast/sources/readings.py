@@ -197,21 +197,26 @@ def baseline_of(prior: Column, min_values: int = 12) -> Column:
     return F.when(F.size(prior) >= min_values, F.aggregate(prior, F.lit(0.0), lambda a, x: a + x["pm10"]) / F.size(prior))
 
 
-def backtest_baseline(curated: DataFrame, last_n: int = 24, min_values: int = 12) -> DataFrame:
-    """Score the day-ahead baseline (mean of the last 24 values before midnight) per station.
+def baseline_errors(curated: DataFrame, last_n: int = 24, min_values: int = 12) -> DataFrame:
+    """Per reading of a day with a baseline forecast: ``error``, how far the reading lies above it.
 
     Actual values are joined to their day's forecast, so no step holds a whole station in one task.
     """
     v = curated.filter(F.col("pm10").isNotNull()).select("station_code", "timestamp", "pm10").withColumn("day", F.to_date("timestamp"))
     fc = readings_before_midnight(curated, last_n).select("station_code", "day", baseline_of(F.col("prior"), min_values).alias("forecast"))
-    err = v.join(fc.filter(F.col("forecast").isNotNull()), ["station_code", "day"]).select(
-        "station_code", "day", F.abs(F.col("pm10") - F.col("forecast")).alias("ae")
+    return v.join(fc.filter(F.col("forecast").isNotNull()), ["station_code", "day"]).select(
+        "station_code", "day", "timestamp", (F.col("pm10") - F.col("forecast")).alias("error")
     )
+
+
+def backtest_baseline(curated: DataFrame, last_n: int = 24, min_values: int = 12) -> DataFrame:
+    """Score the day-ahead baseline (mean of the last 24 values before midnight) per station."""
+    err = baseline_errors(curated, last_n, min_values)
     return err.groupBy("station_code").agg(
         F.count_distinct("day").alias("days"),
         F.count("*").alias("points"),
-        F.avg("ae").alias("mae"),
-        F.sqrt(F.avg(F.col("ae") * F.col("ae"))).alias("rmse"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
     )
 
 

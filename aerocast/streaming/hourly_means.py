@@ -24,20 +24,32 @@ def _hourly(src: DataFrame) -> tuple[DataFrame, DataFrame]:
     return in_time, too_late
 
 
-def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> list[StreamingQuery]:
-    """Start (or resume) the hourly means and the too-late counter over ``landing_dir``."""
-    src = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing_dir}/*")
-    in_time, too_late = _hourly(src)
+def _arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing_dir}/*")
+
+
+def _means(in_time: DataFrame) -> DataFrame:
     ts_col = F.col("hour_start").cast("timestamp")
     dedup = (
         in_time.withColumn("_event", ts_col).withWatermark("_event", LATENESS)
         .dropDuplicates(["station_code", "timestamp", "pm10", "source_file", "row_no", "loaded_at", "_event"])
     )
-    agg = dedup.groupBy("station_code", "_event").agg(
+    return dedup.groupBy("station_code", "_event").agg(
         F.first("hour_start").alias("hour_start"), F.count("*").alias("readings"), F.count("pm10").alias("valid_readings"),
         F.avg("pm10").alias("mean_pm10"), F.max("pm10").alias("max_pm10"),
     ).drop("_event")
 
+
+def changing_means(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of hourly means; with output mode ``update``, each batch has the hours that it changed."""
+    return _means(_hourly(_arrivals(spark, landing_dir, files_per_batch))[0])
+
+
+def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> list[StreamingQuery]:
+    """Start (or resume) the hourly means and the too-late counter over ``landing_dir``."""
+    in_time, too_late = _hourly(_arrivals(spark, landing_dir, files_per_batch))
+    agg = _means(in_time)
+
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/updates/batch_id={batch_id}")
 

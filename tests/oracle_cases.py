@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-from aerocast.plans import case_builders, case_series, monitoring, research, sensors, serving
+from aerocast.plans import case_builders, case_series, forecast_errors, monitoring, neighbours, research, sensors, serving
 from aerocast.sources import feature_export, readings, registry, weather, workbooks
 from aerocast.sources import configs
 from aerocast.plans import splits
@@ -72,6 +72,8 @@ CHECKS = {
     "member_metrics": (research.member_metrics_job, "aerocast.plans"),
     "grade_r2": (research.grade_r2_job, "aerocast.plans"),
     "station_outage_report": (monitoring.station_outage_report_job, "aerocast.plans"),
+    "neighbour_agreement": (neighbours.neighbour_agreement_job, "aerocast.plans"),
+    "late_data_forecast_cost": (forecast_errors.late_data_forecast_cost_job, "aerocast.plans"),
     "pm10_limit_exceedances": (monitoring.pm10_limit_exceedances_job, "aerocast.plans"),
     "sensor_performance_report": (sensors.sensor_performance_report_job, "aerocast.plans"),
     "case_history_gaps": (monitoring.case_history_gaps_job, "aerocast.plans"),
