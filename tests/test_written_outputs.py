@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerocast.plans import case_series, research, research_runs, serving, serving_model
 from aerocast.sources import readings, run_folders
-from aerocast.sources.documents import read_case_documents
+from aerocast.sources.documents import PREDICTIONS_DOCUMENT, read_case_documents
 
 
 @pytest.fixture
@@ -99,6 +99,15 @@ def test_station_forecasts_are_published_with_their_cases(spark, sf0001, folders
     assert cases.filter("status != 'success' AND reason IS NULL").isEmpty()
 
 
+def test_research_forecasts_are_published_with_station_positions(spark, sf0001, folders):
+    folder = folders(research_runs) + "/station-forecasts"
+    forecasts = research_runs.research_forecast_run_job(spark, sf0001)
+    assert forecasts.groupBy("case_id", "station_code").count().filter("count != 24").isEmpty() and not forecasts.isEmpty()
+    documents = run_folders.read_finished(spark, folder, "documents", PREDICTIONS_DOCUMENT, "json")
+    stations = documents.selectExpr("inline(predictions)").selectExpr("case_id", "inline(forecasts)")
+    assert stations.count() * 24 == forecasts.count() and stations.filter("latitude IS NULL OR longitude IS NULL").isEmpty()
+
+
 def test_model_forecasts_equal_those_with_all_stations(spark, sf0001, folders):
     folder = folders(serving_model)
     forecasts = serving_model.forecast_nearest_job(spark, sf0001)
