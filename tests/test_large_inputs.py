@@ -1,11 +1,14 @@
 """Properties that only show on more rows than one task holds."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerocast.operators.ranking import global_rank
 from aerocast.operators.scaling import robust_stats
 from aerocast.operators.series import fill_gaps
+from aerocast.plans import case_series
+from aerocast.sources import case_documents
 
 
 def test_global_ranks_of_many_wide_rows(spark):
@@ -27,3 +30,24 @@ def test_filled_columns_keep_their_types(spark):
     df = spark.createDataFrame([("a", 0, 1, None, 5), ("a", 0, 2, None, None)], "case_id string, station_pos int, ts int, x int, y int")
     out = fill_gaps(df, ["x", "y"], key=["case_id", "station_pos"], order=["ts"])
     assert dict(out.dtypes)["x"] == "int" and [tuple(r)[3:] for r in out.orderBy("ts").collect()] == [(0, 5), (0, 5)]
+
+
+def made_up_cases(spark, cases, readings):
+    """Cases of one station each, with ``readings`` hourly values."""
+    history = F.transform(F.sequence(F.lit(0), F.lit(readings - 1)), lambda i: F.struct(
+        F.date_format(F.timestamp_add("HOUR", i, F.lit("2021-01-01").cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"), i.cast("double").alias("pm10")))
+    station = F.struct(F.lit("a").alias("station_code"), F.lit(20.0).alias("longitude"), F.lit(50.0).alias("latitude"), history.alias("history"))
+    target = F.struct(F.lit(20.0).alias("longitude"), F.lit(50.0).alias("latitude"), F.lit("2021-02-01T00:00:00").alias("prediction_start_time"))
+    return spark.range(cases).select(F.col("id").cast("string").alias("case_id"), F.lit("f").alias("doc_file"), F.col("id").cast("int").alias("case_pos"), F.array(station).alias("stations"),
+                                     target.alias("target"), F.lit(None).cast(case_documents.CASE_DOCUMENT["weather"].dataType).alias("weather"))
+
+
+@pytest.mark.parametrize("job, rows_of_a_case", [
+    (case_series.row_features_job, 30),
+])
+def test_tasks_get_a_bounded_number_of_entries(spark, tmp_path, monkeypatch, job, rows_of_a_case):
+    monkeypatch.setattr(case_documents, "ENTRIES_PER_TASK", 100)
+    made_up_cases(spark, 200, 30).write.parquet(str(tmp_path / "case_documents.parquet"))
+    rows = job(spark, str(tmp_path))
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 20 * rows_of_a_case
+    assert rows.select("case_id").distinct().count() == 200
