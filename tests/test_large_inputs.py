@@ -46,6 +46,7 @@ def made_up_cases(spark, cases, readings):
     (case_series.row_features_job, 30),
     (case_series.sequence_windows_job, 6),
     (case_series.fill_gaps_job, 30),
+    (case_series.asof_nearest_weather_job, 30),
 ])
 def test_tasks_get_a_bounded_number_of_entries(spark, tmp_path, monkeypatch, job, rows_of_a_case):
     monkeypatch.setattr(case_documents, "ENTRIES_PER_TASK", 100)
