@@ -47,6 +47,7 @@ def made_up_cases(spark, cases, readings):
     (case_series.sequence_windows_job, 6),
     (case_series.fill_gaps_job, 30),
     (case_series.asof_nearest_weather_job, 30),
+    (case_series.recent_stats_job, 1),
 ])
 def test_tasks_get_a_bounded_number_of_entries(spark, tmp_path, monkeypatch, job, rows_of_a_case):
     monkeypatch.setattr(case_documents, "ENTRIES_PER_TASK", 100)
