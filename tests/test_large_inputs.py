@@ -8,7 +8,7 @@ from aerocast.operators.ranking import global_rank
 from aerocast.operators.scaling import robust_stats
 from aerocast.operators.series import fill_gaps
 from aerocast.plans import case_series
-from aerocast.sources import case_documents
+from aerocast.sources import case_documents, documents
 
 
 def test_global_ranks_of_many_wide_rows(spark):
@@ -42,6 +42,15 @@ def made_up_cases(spark, cases, readings):
                                      target.alias("target"), F.lit(None).cast(case_documents.CASE_DOCUMENT["weather"].dataType).alias("weather"))
 
 
+def test_long_histories_are_spread_over_more_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "READINGS_PER_DOCUMENT", 100)
+    cases = made_up_cases(spark, 40, 50).select(case_documents.CASE_RECORD.fieldNames())
+    documents.write_case_documents(cases, str(tmp_path / "cases"))
+    assert spark.read.text(str(tmp_path / "cases")).count() > 10
+    back = documents.read_case_documents(spark, str(tmp_path / "cases"))
+    assert back.exceptAll(cases).isEmpty() and back.count() == 40
+
+
 @pytest.mark.parametrize("job, rows_of_a_case", [
     (case_series.row_features_job, 30),
     (case_series.sequence_windows_job, 6),
