@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aerocast.operators.ranking import global_rank
 from aerocast.operators.scaling import robust_stats
 from aerocast.operators.series import fill_gaps
-from aerocast.plans import case_series
+from aerocast.plans import case_series, research
 from aerocast.sources import case_documents, documents
 
 
@@ -64,3 +64,7 @@ def test_tasks_get_a_bounded_number_of_entries(spark, tmp_path, monkeypatch, job
     rows = job(spark, str(tmp_path))
     assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 20 * rows_of_a_case
     assert rows.select("case_id").distinct().count() == 200
+
+
+def test_growing_trees_leaves_an_executor_room_for_all_its_cores(spark):
+    assert all(m.estimator.getMaxMemoryInMB() <= 256 for m in research.standard_members())
