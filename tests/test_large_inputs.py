@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aerocast.operators.ranking import global_rank
 from aerocast.operators.scaling import robust_stats
 from aerocast.operators.series import fill_gaps
-from aerocast.plans import case_series, research
+from aerocast.plans import case_series, research, serving_model
 from aerocast.sources import case_documents, documents
 
 
@@ -68,3 +68,19 @@ def test_tasks_get_a_bounded_number_of_entries(spark, tmp_path, monkeypatch, job
 
 def test_growing_trees_leaves_an_executor_room_for_all_its_cores(spark):
     assert all(m.estimator.getMaxMemoryInMB() <= 256 for m in research.standard_members())
+
+
+def test_the_serving_model_is_fitted_in_few_tasks(spark, tmp_path, monkeypatch):
+    made_up_cases(spark, 200, 30).write.parquet(str(tmp_path / "case_documents.parquet"))
+    given = []
+    monkeypatch.setattr(serving_model, "fit", lambda samples, rounds: given.append((samples.count(), samples.rdd.getNumPartitions())))
+    # Many tasks, as for a large delivery; Spark would put so few rows together by itself.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        serving_model.train(case_series.load_cases(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert given[0][0] == 200 and given[0][1] < 20
