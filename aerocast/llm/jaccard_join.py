@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from aerocast.session import cut_lineage, temporary_tables
 GROUP_SIZE = 512
 COLUMNS_AT_ONCE = 4096
 ROWS_AT_ONCE = 256
+TEXT_AT_ONCE = 1 << 20
 WIDTH, PERCENT = 5, 80
 
 
@@ -32,6 +35,18 @@ def _texts(column: pa.Array) -> Iterator[bytes | None]:
     return (bytes(x.as_buffer()) if x.is_valid else None for x in column)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces with about ``TEXT_AT_ONCE`` bytes in column ``text``.
+
+    Shingles and signatures take more room than their text, so a whole batch of them would be large.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE, prepend=-1))
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
@@ -64,7 +79,7 @@ def signature_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in in_pieces(batches, 0):
             marks, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in _texts(batch.column(0)):
                 s = shingle_set(text, width)
@@ -245,7 +260,7 @@ def link_nodes(docs: DataFrame, table: DataFrame, width: int, percent: int, grou
     members = cut_lineage(members.join(small, "family"), "family-sizes")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, 3):
             sets = [shingle_set(text, width) for text in _texts(batch.column(3))]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = _signed(np.concatenate([np.zeros(0, np.uint64), *sets]))

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,3 +255,12 @@ def test_shards_fit_and_split_only_where_needed(spark, docs):
     for k in names:
         sibling = k[:-1] + ("1" if k[-1] == "0" else "0")
         assert sibling not in held or sum(held[k]) + sum(held[sibling]) > 20_000
+
+
+def test_large_batches_are_compared_in_pieces():
+    texts = ["a" * 600_000, None, "b" * 600_000, "", "c" * 3_000_000, "d", "e" * 10]
+    batches = [pa.RecordBatch.from_pydict({"text": t}, pa.schema([("text", pa.string())])) for t in (texts, [], [None])]
+    pieces = list(jaccard_join.in_pieces(iter(batches), 0))
+    assert [t for p in pieces for t in p.column(0).to_pylist()] == [*texts, None]
+    sizes = [[len(t or "") for t in p.column(0).to_pylist()] for p in pieces]
+    assert len(pieces) > 3 and all(sum(s) - max(s) <= 1 << 20 for s in sizes)
