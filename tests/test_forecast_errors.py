@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerocast.plans import forecast_errors, neighbours, serving
 from aerocast.sources import readings
@@ -67,3 +68,21 @@ def test_no_readings_give_no_rows(spark):
     none = spark.createDataFrame([], "station_code string, timestamp timestamp_ntz, pm10 double, loaded_at timestamp_ntz, source_file string")
     assert forecast_errors.late_data_cost(none).count() == 0
     assert neighbours.neighbour_agreement(none, spark.createDataFrame([("a", 50.0, 20.0)], "station_code string, latitude double, longitude double")).count() == 0
+
+
+def test_hours_are_compared_with_the_nearest_stations_first(spark, monkeypatch):
+    # Stations in one place: 0 to 39 report in the same hours, and 40 and 41 in others.
+    stations = spark.range(42).select(F.format_string("%02d", "id").alias("station_code"), F.lit(50.0).alias("latitude"), F.lit(20.0).alias("longitude"))
+    month = F.when(F.col("station_code") < "40", 1).otherwise(2).alias("month")
+    months = stations.select("station_code", month, F.sequence(F.lit(0), F.lit(29)).alias("hours"))
+    compared, write = [], neighbours.cut_lineage
+
+    def counted(df, label):
+        written = write(df, label)
+        compared.append(written.count() if label == "candidates" else 0)
+        return written
+
+    monkeypatch.setattr(neighbours, "cut_lineage", counted)
+    found = {r.station_code: r.neighbour_code for r in neighbours.nearest_reporting(stations, months).collect()}
+    assert found == {f"{i:02d}": "01" if i == 0 else "00" for i in range(40)} | {"40": "41", "41": "40"}
+    assert 0 < sum(compared) < 42 * 41 / 4
