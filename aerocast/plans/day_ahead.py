@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from aerocast.functions.calendar import calendar_columns
 from aerocast.operators.ranking import split_by_rank
 from aerocast.session import cut_lineage, new_scratch_path
-from aerocast.sources.readings import baseline_of, readings_before_midnight, upsert_merge
-from aerocast.tables import read_table
+from aerocast.sources.readings import baseline_of, curated_readings, readings_before_midnight
 
 SPLIT_RATIOS = (0.7, 0.15, 0.15)
 PROFILE_DAYS = 7
@@ -103,4 +102,4 @@ def day_ahead_backtest(curated: DataFrame, folder: str) -> DataFrame:
 
 
 def day_ahead_model_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return day_ahead_backtest(cut_lineage(upsert_merge(read_table(spark, data_dir, "pm10_readings")), "curated-readings"), new_scratch_path(spark, "day-ahead"))
+    return day_ahead_backtest(cut_lineage(curated_readings(spark, data_dir), "curated-readings"), new_scratch_path(spark, "day-ahead"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerocast.plans.case_series import load_cases
 from aerocast.plans.serving import BASELINE_ROWS, DEFAULT_FORECAST, baseline_choice, horizon
 from aerocast.session import cut_lineage
-from aerocast.sources.readings import baseline_errors, baseline_of, readings_before_midnight, upsert_merge
+from aerocast.sources.readings import baseline_errors, baseline_of, curated_readings, readings_before_midnight
 from aerocast.tables import read_table
 
 MIN_VALUES = 12
@@ -47,10 +47,12 @@ def past_quantiles(errors: DataFrame, starts: DataFrame, shares: Sequence[float]
     ranks = F.array_distinct(F.array(*[r for a in at for r in (F.floor(a), F.ceil(a))]))
     wanted = F.filter(ranks, lambda r: (r >= F.col("below")) & (r < F.col("below") + F.col("inside")))
     units = placed.withColumn("ranks", wanted).filter(F.size("ranks") > 0)
-    near = units.join(errors.select("station_code", "unit", "t", "error"), ["station_code", "unit"]).filter("t < start_ts")
-    order = Window.partitionBy("station_code", "start_ts", "unit").orderBy("error")
-    near = near.withColumn("rank", F.col("below") + F.row_number().over(order) - 1).filter(F.array_contains("ranks", F.col("rank")))
-    found = near.groupBy("station_code", "start_ts", "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "error"))).alias("v"))
+    # Put in order once and not for each start, as many starts share a unit.
+    ordered = errors.groupBy("station_code", "unit").agg(F.sort_array(F.collect_list(F.struct("error", "t"))).alias("errors"))
+    earlier = F.filter("errors", lambda e: e["t"] < F.col("start_ts"))
+    near = units.join(ordered, ["station_code", "unit"]).withColumn("errors", F.transform(earlier, lambda e: e["error"]))
+    values = F.transform("ranks", lambda r: F.struct(r.alias("rank"), F.get("errors", (r - F.col("below")).cast("int")).alias("error")))
+    found = near.groupBy("station_code", "start_ts", "n").agg(F.map_from_entries(F.flatten(F.collect_list(values))).alias("v"))
 
     def value(a):
         low, high = F.col("v")[F.floor(a)], F.col("v")[F.ceil(a)]
@@ -136,7 +138,7 @@ def late_data_cost(readings: DataFrame) -> DataFrame:
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def forecast_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_bands(load_cases(spark, data_dir), upsert_merge(read_table(spark, data_dir, "pm10_readings")))
+    return forecast_bands(load_cases(spark, data_dir), curated_readings(spark, data_dir))
 
 
 def late_data_forecast_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:

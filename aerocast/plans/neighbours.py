@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerocast.operators.nearest import degree_distance
 from aerocast.session import cut_lineage
 from aerocast.sources import registry
-from aerocast.sources.readings import upsert_merge
+from aerocast.sources.readings import curated_readings
 from aerocast.tables import read_table
 
 MIN_SHARED_HOURS = 24
@@ -85,5 +85,5 @@ def neighbour_agreement(curated: DataFrame, stations: DataFrame, min_shared: int
 
 
 def neighbour_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    curated = upsert_merge(read_table(spark, data_dir, "pm10_readings"))
+    curated = curated_readings(spark, data_dir)
     return neighbour_agreement(curated, registry.resolve(read_table(spark, data_dir, "station_registry")))

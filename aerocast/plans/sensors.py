@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerocast.operators.scaling import quantiles_by_feature
 from aerocast.plans.monitoring import hour_number
 from aerocast.session import cut_lineage
-from aerocast.sources.readings import upsert_merge
+from aerocast.sources.readings import curated_readings
 from aerocast.tables import read_table
 
 
@@ -51,4 +51,4 @@ def sensor_performance(curated: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def sensor_performance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_performance(upsert_merge(read_table(spark, data_dir, "pm10_readings")), read_table(spark, data_dir, "station_sensors"))
+    return sensor_performance(curated_readings(spark, data_dir), read_table(spark, data_dir, "station_sensors"))

@@ -52,6 +52,20 @@ def test_past_quantiles_of_extreme_and_equal_errors(spark):
     assert np.allclose(got[0].q, np.quantile(errors, [0.25, 0.3, 0.75, 1.0]))
 
 
+def test_errors_are_put_in_order_once_for_all_starts(spark):
+    # Made-up errors of one unit, and as many starts; rows for each pair of them would be 250,000.
+    begin = datetime(2020, 1, 1)
+    errors = [("a", begin + timedelta(days=i), (i * 37 % 500) / 1000) for i in range(500)]
+    starts = [("a", begin + timedelta(days=i, hours=1)) for i in range(500)]
+    found = forecast_errors.past_quantiles(spark.createDataFrame(errors, "station_code string, timestamp timestamp_ntz, error double"),
+                                           spark.createDataFrame(starts, "station_code string, start_ts timestamp_ntz"), [0.1, 0.9])
+    got = {r.start_ts: (r.n, r.q) for r in found.collect()}
+    for i, (_, start) in enumerate(starts):
+        assert got[start][0] == i + 1 and np.allclose(got[start][1], np.quantile([e for _, _, e in errors[:i + 1]], [0.1, 0.9]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan
+
+
 def test_neighbours_are_found_far_away_and_need_shared_hours(spark):
     # Made-up stations: b is next to a but reported in other hours, d stands apart from all.
     places = [("a", 50.0, 20.0), ("b", 50.01, 20.0), ("c", 50.0, 20.0), ("d", 80.0, -100.0), ("e", None, 20.0), ("f", 50.0, float("nan"))]

@@ -8,7 +8,7 @@ from aerocast.operators.ranking import global_rank
 from aerocast.operators.scaling import robust_stats
 from aerocast.operators.series import fill_gaps
 from aerocast.plans import case_series, research, serving_model
-from aerocast.sources import case_documents, documents
+from aerocast.sources import case_documents, documents, readings
 
 
 def test_global_ranks_of_many_wide_rows(spark):
@@ -66,6 +66,17 @@ def test_tasks_get_a_bounded_number_of_entries(spark, tmp_path, monkeypatch, job
     assert rows.select("case_id").distinct().count() == 200
 
 
+def test_tasks_merge_a_bounded_number_of_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(readings, "READINGS_PER_TASK", 100)
+    time = F.timestamp_add("HOUR", F.col("id").cast("int"), F.lit("2021-01-01").cast("timestamp_ntz"))
+    rows = spark.range(4000).select(F.lit("a").alias("station_code"), time.alias("timestamp"), F.col("id").cast("double").alias("pm10"), F.lit("f").alias("source_file"),
+                                    F.col("id").alias("row_no"), F.lit("2022-01-01").cast("timestamp_ntz").alias("loaded_at"))
+    rows.write.parquet(str(tmp_path / "pm10_readings.parquet"))
+    merged = readings.curated_readings(spark, str(tmp_path))
+    sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
+
+
 def test_growing_trees_leaves_an_executor_room_for_all_its_cores(spark):
     assert all(m.estimator.getMaxMemoryInMB() <= 256 for m in research.standard_members())
 
