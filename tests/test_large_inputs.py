@@ -81,6 +81,22 @@ def test_growing_trees_leaves_an_executor_room_for_all_its_cores(spark):
     assert all(m.estimator.getMaxMemoryInMB() <= 256 for m in research.standard_members())
 
 
+def test_samples_are_made_where_their_cases_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(case_documents, "ENTRIES_PER_TASK", 100)
+    made_up_cases(spark, 200, 30).write.parquet(str(tmp_path / "case_documents.parquet"))
+    # Large tables are not broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        samples = serving_model.holdout_features(case_series.load_cases(spark, str(tmp_path)))
+        plan = samples._jdf.queryExecution().executedPlan().toString()
+        assert samples.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(case_id" in line and "station_pos" in line and "ENSURE_REQUIREMENTS" in line]
+    assert 0 < len(shuffled) <= 3  # the samples and what is known of each, but not the readings
+
+
 def test_the_serving_model_is_fitted_in_few_tasks(spark, tmp_path, monkeypatch):
     made_up_cases(spark, 200, 30).write.parquet(str(tmp_path / "case_documents.parquet"))
     given = []
